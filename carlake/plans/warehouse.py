@@ -55,16 +55,19 @@ class Models:
             self._keep(name, build(self.stg(stg_name)), store=True)
         return self._built[name]
 
+    def full_fact(self) -> DataFrame:
+        """The fact built in full from today's staged sales (never stored by itself)."""
+        return facts.fct_vendas(
+            self.stg("stg_vendas"),
+            self.dim("dim_veiculos"),
+            self.dim("dim_concessionarias"),
+            self.dim("dim_vendedores"),
+            self.dim("dim_clientes"),
+        )
+
     def fact(self) -> DataFrame:
         if "fct_vendas" not in self._built:
-            df = facts.fct_vendas(
-                self.stg("stg_vendas"),
-                self.dim("dim_veiculos"),
-                self.dim("dim_concessionarias"),
-                self.dim("dim_vendedores"),
-                self.dim("dim_clientes"),
-            )
-            self._keep("fct_vendas", df, store=True)
+            self._keep("fct_vendas", self.full_fact(), store=True)
         return self._built["fct_vendas"]
 
     def use_fact(self, fact: DataFrame) -> None:
