@@ -47,3 +47,33 @@ def initial_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, source(spark, source_dir), SOURCE_TABLES, {}, run_warehouse(spark, "initial_full_load")
     )
     return incremental.load_report(spark, results)
+
+
+# Reference SQL (DuckDB) for the load queries.
+_CHANGED = "coalesce(data_atualizacao, data_inclusao)"
+
+TABLE_WATERMARK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS tabela, coalesce(max({key}), 0) AS max_id, max({_CHANGED}) AS max_updated_at FROM {name}"
+    for name, key in list(SOURCE_TABLES.items()) + [(LOADED_SALES, "id_vendas")]
+)
+
+_SALES_WATERMARK_SQL = f"(SELECT coalesce(max(id_vendas), 0) AS max_id, max({_CHANGED}) AS max_ts FROM {LOADED_SALES})"
+
+EXTRACT_INCREMENTAL_SQL = f"""
+SELECT v.* FROM vendas v, {_SALES_WATERMARK_SQL} w
+WHERE w.max_ts IS NULL OR v.id_vendas > w.max_id OR coalesce(v.data_atualizacao, v.data_inclusao) >= w.max_ts
+"""
+
+LOAD_VENDAS_INCREMENTAL_SQL = f"""
+WITH b AS ({EXTRACT_INCREMENTAL_SQL})
+SELECT id_vendas, id_veiculos, id_concessionarias, id_vendedores, id_clientes, valor_pago, data_venda,
+       data_inclusao, data_atualizacao, observacao
+FROM {LOADED_SALES} t WHERE t.id_vendas NOT IN (SELECT id_vendas FROM b)
+UNION ALL
+SELECT * FROM b
+"""
+
+INITIAL_FULL_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS tabela, count(*) AS linhas_extraidas, count(*) AS linhas_destino FROM {name}"
+    for name in SOURCE_TABLES
+)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carlake.jobs.common import models, source
 from carlake.operators import merge
-from carlake.plans import refresh
+from carlake.plans import dimensions, facts, marts, refresh, staging
 from carlake.plans.warehouse import Models
 from carlake.sources.tables import LOADED_SALES
 
@@ -50,3 +50,48 @@ def incremental_vs_full_fact_drift(spark: SparkSession, source_dir: str) -> Data
     merged = refresh.merge_fact(m.full_fact(), stored, m.store)
     full = m.store.write(m.full_fact(), "fct_vendas_completo")
     return refresh.distinct_differences(merged, full, "venda_id")
+
+
+# Reference SQL (DuckDB) for the incremental fact queries. P is the fact over
+# the warehouse copy of the sales, M the fact over today's sales.
+_PREVIOUS_FACT_SQL = facts.FCT_VENDAS_SQL.replace("FROM vendas\n", f"FROM {LOADED_SALES}\n")
+
+FACT_DELTA_SQL = f"""
+SELECT m.* FROM ({facts.FCT_VENDAS_SQL}) m
+WHERE m.data_atualizacao >= (SELECT coalesce(max(data_atualizacao), TIMESTAMP '1900-01-01') FROM ({_PREVIOUS_FACT_SQL}))
+"""
+
+FCT_VENDAS_INCREMENTAL_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ({FACT_DELTA_SQL})), p AS ({_PREVIOUS_FACT_SQL})
+SELECT * FROM p WHERE venda_id NOT IN (SELECT venda_id FROM d)
+UNION ALL
+SELECT * FROM d
+"""
+
+INCREMENTAL_VS_FULL_FACT_DRIFT_SQL = f"""
+WITH i AS (SELECT DISTINCT * FROM ({FCT_VENDAS_INCREMENTAL_SQL})), c AS (SELECT DISTINCT * FROM ({facts.FCT_VENDAS_SQL}))
+SELECT DISTINCT venda_id, 'so_incremental' AS lado FROM i WHERE venda_id NOT IN (SELECT venda_id FROM c)
+UNION ALL
+SELECT DISTINCT venda_id, 'so_completo' FROM c WHERE venda_id NOT IN (SELECT venda_id FROM i)
+UNION ALL
+SELECT DISTINCT i.venda_id, 'diferente' FROM i JOIN c ON i.venda_id = c.venda_id
+WHERE (i.veiculo_id, i.concessionaria_id, i.vendedor_id, i.cliente_id, i.valor_venda, i.data_venda,
+       i.data_inclusao, i.data_atualizacao) IS DISTINCT FROM
+      (c.veiculo_id, c.concessionaria_id, c.vendedor_id, c.cliente_id, c.valor_venda, c.data_venda,
+       c.data_inclusao, c.data_atualizacao)
+"""
+
+REFRESH_WAREHOUSE_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{name}' AS modelo, count(*) AS linhas FROM ({getattr(staging, name.upper() + '_SQL')})"
+     for name in staging.STAGING]
+    + [f"SELECT '{name}' AS modelo, count(*) AS linhas FROM ({getattr(dimensions, name.upper() + '_SQL')})"
+       for name in dimensions.DIMENSIONS]
+    + [f"SELECT 'fct_vendas' AS modelo, count(*) AS linhas FROM ({facts.FCT_VENDAS_SQL})"]
+    + [f"SELECT '{name}' AS modelo, count(*) AS linhas FROM ({sql})" for name, sql in (
+        ("analise_vendas_concessionaria", marts.DEALERSHIP_SALES_SQL),
+        ("analise_vendas_vendedor", marts.SELLER_SALES_SQL),
+        ("analise_vendas_veiculo", marts.VEHICLE_SALES_SQL),
+        ("analise_vendas_temporal", marts.MONTHLY_SALES_SQL),
+        ("analise_vendas_regional", marts.REGIONAL_SALES_SQL),
+    )]
+)
