@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carlake.jobs.common import models, source
-from carlake.operators import merge
+from carlake.operators import merge, partitioned
 from carlake.plans import dimensions, facts, marts, refresh, staging
 from carlake.plans.warehouse import Models
 from carlake.sources.tables import LOADED_SALES
@@ -95,3 +95,18 @@ REFRESH_WAREHOUSE_SQL = "\nUNION ALL\n".join(
         ("analise_vendas_regional", marts.REGIONAL_SALES_SQL),
     )]
 )
+
+
+def fct_vendas_incremental_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The incremental fact merge on a table partitioned by month of sale.
+
+    The stored fact (over the warehouse copy of the sales) is written
+    partitioned by month; the merge rewrites only the months the delta touches.
+    """
+    m, stored = _incremental(spark, source_dir, "fct_vendas_incremental_partitioned")
+    path = f"{m.store.root}/fct_vendas_por_mes"
+    partitioned.write_partitioned(stored, path)
+    return partitioned.merge_month_partitioned(spark, m.full_fact(), path, m.store)
+
+
+FCT_VENDAS_INCREMENTAL_PARTITIONED_SQL = FCT_VENDAS_INCREMENTAL_SQL
