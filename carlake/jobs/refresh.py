@@ -54,15 +54,15 @@ def incremental_vs_full_fact_drift(spark: SparkSession, source_dir: str) -> Data
 
 # Reference SQL (DuckDB) for the incremental fact queries. P is the fact over
 # the warehouse copy of the sales, M the fact over today's sales.
-_PREVIOUS_FACT_SQL = facts.FCT_VENDAS_SQL.replace("FROM vendas\n", f"FROM {LOADED_SALES}\n")
+FCT_VENDAS_SQL_OVER_COPY = facts.FCT_VENDAS_SQL.replace("FROM vendas\n", f"FROM {LOADED_SALES}\n")
 
 FACT_DELTA_SQL = f"""
 SELECT m.* FROM ({facts.FCT_VENDAS_SQL}) m
-WHERE m.data_atualizacao >= (SELECT coalesce(max(data_atualizacao), TIMESTAMP '1900-01-01') FROM ({_PREVIOUS_FACT_SQL}))
+WHERE m.data_atualizacao >= (SELECT coalesce(max(data_atualizacao), TIMESTAMP '1900-01-01') FROM ({FCT_VENDAS_SQL_OVER_COPY}))
 """
 
 FCT_VENDAS_INCREMENTAL_SQL = f"""
-WITH d AS (SELECT DISTINCT * FROM ({FACT_DELTA_SQL})), p AS ({_PREVIOUS_FACT_SQL})
+WITH d AS (SELECT DISTINCT * FROM ({FACT_DELTA_SQL})), p AS ({FCT_VENDAS_SQL_OVER_COPY})
 SELECT * FROM p WHERE venda_id NOT IN (SELECT venda_id FROM d)
 UNION ALL
 SELECT * FROM d

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlake.operators import quality
+from carlake.operators.incremental import load_all_tables
 from carlake.operators.merge import check_delta_keys, fact_delta, merge_upsert, sync_columns
 from carlake.plans import dimensions, staging
 from carlake.plans.warehouse import MART_NAMES, Models
 from carlake.sources.store import Warehouse
+from carlake.sources.tables import SOURCE_TABLES
 
 MODEL_ORDER = list(staging.STAGING) + list(dimensions.DIMENSIONS) + ["fct_vendas"] + MART_NAMES
 
@@ -94,3 +96,16 @@ def distinct_differences(left: DataFrame, right: DataFrame, key: str) -> DataFra
         .unionByName(only_r.withColumn("lado", F.lit("so_completo")))
         .unionByName(differ.withColumn("lado", F.lit("diferente")))
     )
+
+
+def daily_run(spark: SparkSession, source, targets: dict[str, DataFrame | None], store: Warehouse,
+              previous_fact: DataFrame | None, report_only: bool = True) -> list[tuple[str, int]]:
+    """The whole daily run: load the seven tables, then refresh with the fact merged.
+
+    Returns one (step, rows) pair per step: ``carga_<table>`` with the rows
+    extracted, then each model with its row count.
+    """
+    results = load_all_tables(spark, source, SOURCE_TABLES, targets, store)
+    m = Models(source, store, stored=True, raw_overrides={r.table: r.data for r in results})
+    refreshed = refresh_warehouse(spark, m, report_only=report_only, stored_fact=previous_fact)
+    return [(f"carga_{r.table}", r.extracted) for r in results] + refreshed.counts
