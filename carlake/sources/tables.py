@@ -58,6 +58,20 @@ class ParquetSource:
     def read(self, table: str) -> DataFrame:
         return _require_columns(self.spark.read.parquet(self.location(table)), table)
 
+    def stream(self, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The table as a stream of arriving files, with the schema of its current files.
+
+        A folder is watched for new files. A single file is matched through a
+        one-file glob, because a stream source must be a folder or a pattern.
+        """
+        location = self.location(table)
+        schema = self.read(table).schema
+        pattern = location if fs.is_dir(self.spark, location) else location[:-1] + f"[{location[-1]}]"
+        reader = self.spark.readStream.schema(schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return reader.parquet(pattern)
+
 
 @dataclass
 class JdbcSource:
