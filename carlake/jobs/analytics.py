@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carlake.jobs.common import models, source
 from carlake.operators import incremental
-from carlake.plans import analytics, diagnostics
+from carlake.plans import analytics, customers, diagnostics
 from carlake.sources.tables import LOADED_SALES, SOURCE_TABLES
 
 
@@ -152,3 +152,8 @@ def missed_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     copy = src.read(LOADED_SALES)
     wm = incremental.table_watermark(copy, "id_vendas")
     return diagnostics.missed_updates(src.read("vendas"), copy, wm.max_id, wm.max_updated_at)
+
+
+def duplicate_customer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of customer records linked, transitively, by address or by name at one dealership."""
+    return customers.duplicate_customer_groups(source(spark, source_dir).read("clientes"))
