@@ -8,6 +8,7 @@ run before any mart is written; ``report_only`` records failures and goes on.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,24 +55,33 @@ def merge_fact(model: DataFrame, stored: DataFrame | None, store: Warehouse, nam
 
 
 def refresh_warehouse(spark: SparkSession, m: Models, report_only: bool = False,
-                      stored_fact: DataFrame | None = None) -> RefreshResult:
+                      stored_fact: DataFrame | None = None, parallelism: int = 4) -> RefreshResult:
     """Build every model into ``m.store``; with ``stored_fact`` the fact is merged, not rebuilt."""
     counts: list[tuple[str, int]] = []
-    for name in staging.STAGING:
-        counts.append((name, m.stg(name).count()))
-    for name in dimensions.DIMENSIONS:
-        counts.append((name, m.dim(name).count()))
+    counts += _concurrently([(name, lambda n=name: m.stg(n).count()) for name in staging.STAGING], parallelism)
+    counts += _concurrently([(name, lambda n=name: m.dim(n).count()) for name in dimensions.DIMENSIONS], parallelism)
     if stored_fact is not None:
         m.use_fact(merge_fact(m.full_fact(), stored_fact, m.store))
     counts.append(("fct_vendas", m.fact().count()))
     report = m.store.write(quality.quality_report(spark, checked_models(m)), "quality_report")
     if not report_only:
         quality.raise_on_failures(report)
-    for name in MART_NAMES:
-        counts.append((name, m.mart(name).count()))
+    counts += _concurrently([(name, lambda n=name: m.mart(n).count()) for name in MART_NAMES], parallelism)
     return RefreshResult(counts, report, m)
 
 
+def _concurrently(steps: list[tuple[str, object]], parallelism: int) -> list[tuple[str, int]]:
+    """Run independent model builds as concurrent Spark jobs; results keep the listed order.
+
+    Models of one layer do not read each other, and each is a small job that
+    leaves most of the cluster idle, so submitting them together shortens
+    the refresh without changing any result.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [(name, pool.submit(step)) for name, step in steps]
+        return [(name, fut.result()) for name, fut in futures]
+
+
 def counts_frame(spark: SparkSession, counts: list[tuple[str, int]], name_col: str) -> DataFrame:
     return spark.createDataFrame(counts, f"{name_col} string, linhas bigint")
 
