@@ -83,7 +83,8 @@ def state_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dealership_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _m(spark, source_dir, "dealership_pareto")
-    return analytics.dealership_pareto(m.mart("analise_vendas_concessionaria"))
+    stored = m.store.write(m.mart("analise_vendas_concessionaria"), "analise_vendas_concessionaria")
+    return analytics.dealership_pareto(stored)
 
 
 def atypical_sale_amounts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -88,24 +88,42 @@ def _of(checks: list[Check], test: str) -> list[Check]:
     return [c for c in checks if c.test == test]
 
 
+def _by_model(checks: list[Check]) -> dict[str, list[Check]]:
+    grouped: dict[str, list[Check]] = {}
+    for c in checks:
+        grouped.setdefault(c.model, []).append(c)
+    return grouped
+
+
 def check_not_null(models: dict[str, DataFrame], checks: list[Check] = WAREHOUSE_CHECKS) -> DataFrame:
-    """One row per model row whose checked column is NULL: (modelo, coluna, chave)."""
-    frames = [
-        models[c.model]
-        .where(F.col(c.column).isNull())
-        .select(F.lit(c.model).alias("modelo"), F.lit(c.column).alias("coluna"),
-                F.col(models[c.model].columns[0]).cast("bigint").alias("chave"))
-        for c in _of(checks, "not_null")
-    ]
+    """One row per model row whose checked column is NULL: (modelo, coluna, chave).
+
+    Each model is scanned once for all its checked columns.
+    """
+    frames = []
+    for model, cs in _by_model(_of(checks, "not_null")).items():
+        df = models[model]
+        key = F.col(df.columns[0]).cast("bigint")
+        any_null = reduce(lambda a, b: a | b, [F.col(c.column).isNull() for c in cs])
+        hits = F.array_compact(F.array(*[
+            F.when(F.col(c.column).isNull(), F.struct(F.lit(model).alias("modelo"), F.lit(c.column).alias("coluna"),
+                                                     key.alias("chave")))
+            for c in cs
+        ]))
+        frames.append(df.where(any_null).select(F.explode(hits).alias("h")).select("h.*"))
     return _union(frames)
 
 
 def _tagged_values(models: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
-    return _union([
-        models[c.model].select(F.lit(c.model).alias("modelo"), F.lit(c.column).alias("coluna"),
-                               F.col(c.column).cast("bigint").alias("valor"))
-        for c in checks
-    ]).where(F.col("valor").isNotNull())
+    """(modelo, coluna, valor) for every non-NULL checked value; one scan per model."""
+    frames = []
+    for model, cs in _by_model(checks).items():
+        pairs = F.explode(F.array(*[
+            F.struct(F.lit(model).alias("modelo"), F.lit(c.column).alias("coluna"), F.col(c.column).cast("bigint").alias("valor"))
+            for c in cs
+        ])).alias("t")
+        frames.append(models[model].select(pairs).select("t.*"))
+    return _union(frames).where(F.col("valor").isNotNull())
 
 
 def check_unique(models: dict[str, DataFrame], checks: list[Check] = WAREHOUSE_CHECKS) -> DataFrame:

@@ -115,7 +115,14 @@ def discount_by_vehicle_type(fact, dim_veiculos) -> DataFrame:
 
 def customer_rfm(fact: DataFrame, as_of: str = REFERENCE_DATE) -> DataFrame:
     """Recency, frequency and value per customer, over distinct sale rows."""
-    rows = fact.where(F.col("cliente_id").isNotNull()).select("cliente_id", "venda_id", "valor_venda", "data_venda").distinct()
+    # Hash-partitioning by customer once serves both the de-duplication and the
+    # per-customer aggregate: one shuffle instead of three.
+    rows = (
+        fact.where(F.col("cliente_id").isNotNull())
+        .select("cliente_id", "venda_id", "valor_venda", "data_venda")
+        .repartition("cliente_id")
+        .distinct()
+    )
     out = rows.groupBy("cliente_id").agg(
         F.count_distinct("venda_id").alias("compras"),
         F.sum("valor_venda").cast(measures.REVENUE_TYPE).alias("valor_total"),
@@ -130,6 +137,7 @@ def repeat_customers(fact: DataFrame) -> DataFrame:
     rows = (
         fact.where(F.col("cliente_id").isNotNull() & F.col("data_venda").isNotNull())
         .select("cliente_id", "venda_id", "data_venda")
+        .repartition("cliente_id")
         .distinct()
     )
     out = rows.groupBy("cliente_id").agg(
@@ -179,7 +187,9 @@ def state_revenue_share(fact, dim_concessionarias, dim_cidades, dim_estados) ->
     states = joined.groupBy("estado_id", F.col("nome_estado").alias("estado")).agg(
         F.sum("_s").cast(measures.REVENUE_TYPE).alias("faturamento")
     )
-    total = states.select(F.sum("faturamento").cast("double")).scalar()
+    # One row per state: the set is fixed by the country, so a window over all
+    # of it is bounded and avoids recomputing the aggregate for the total.
+    total = F.sum(F.col("faturamento").cast("double")).over(Window.partitionBy())
     return states.withColumn("participacao", F.col("faturamento").cast("double") / total)
 
 

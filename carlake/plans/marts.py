@@ -1,6 +1,10 @@
 """Sales marts: count, revenue and mean revenue per dealership, seller,
 vehicle, month and region.
 
+The marts carry no order: stored tables promise none, and a global sort is a
+shuffle that later steps reading a mart do not need. Reports apply the order
+when they are returned (``carlake.jobs.models.report_order``).
+
 Every mart pre-aggregates the fact on its join key and joins the small
 partial result to the dimensions (see ``carlake.operators.measures``). Inner
 joins drop sales whose keys find no dimension row and leave out entities with
@@ -31,16 +35,14 @@ def analise_vendas_concessionaria(fact, dim_concessionarias, dim_cidades, dim_es
     parts = measures.partial(fact, ["concessionaria_id"])
     joined = parts.join(geography(dim_concessionarias, dim_cidades, dim_estados), "concessionaria_id")
     out = measures.final(joined, ["concessionaria_id", "concessionaria", "nome_cidade", "nome_estado"])
-    return measures.by_revenue(
-        out.select(
-            F.col("concessionaria_id").alias("id"),
-            "concessionaria",
-            F.col("nome_cidade").alias("cidade"),
-            F.col("nome_estado").alias("estado"),
-            "quantidade_vendas",
-            "faturamento",
-            "faturamento_medio",
-        )
+    return out.select(
+        F.col("concessionaria_id").alias("id"),
+        "concessionaria",
+        F.col("nome_cidade").alias("cidade"),
+        F.col("nome_estado").alias("estado"),
+        "quantidade_vendas",
+        "faturamento",
+        "faturamento_medio",
     )
 
 
@@ -51,15 +53,13 @@ def analise_vendas_vendedor(fact, dim_vendedores, dim_concessionarias) -> DataFr
         dim_concessionarias.select("concessionaria_id", "concessionaria"), "concessionaria_id"
     )
     out = measures.final(joined, ["vendedor_id", "nome_vendedor", "concessionaria"])
-    return measures.by_revenue(
-        out.select(
-            F.col("vendedor_id").alias("id"),
-            F.col("nome_vendedor").alias("vendedor"),
-            "concessionaria",
-            "quantidade_vendas",
-            "faturamento",
-            "faturamento_medio",
-        )
+    return out.select(
+        F.col("vendedor_id").alias("id"),
+        F.col("nome_vendedor").alias("vendedor"),
+        "concessionaria",
+        "quantidade_vendas",
+        "faturamento",
+        "faturamento_medio",
     )
 
 
@@ -68,23 +68,20 @@ def analise_vendas_veiculo(fact, dim_veiculos) -> DataFrame:
     parts = measures.partial(fact, ["veiculo_id"])
     joined = parts.join(dim_veiculos.select("veiculo_id", "nome_veiculo", "tipo", "valor_sugerido"), "veiculo_id")
     out = measures.final(joined, ["veiculo_id", "nome_veiculo", "tipo", "valor_sugerido"])
-    return measures.by_revenue(
-        out.select(
-            F.col("veiculo_id").alias("id"),
-            F.col("nome_veiculo").alias("veiculo"),
-            "tipo",
-            "valor_sugerido",
-            "quantidade_vendas",
-            "faturamento",
-            "faturamento_medio",
-        )
+    return out.select(
+        F.col("veiculo_id").alias("id"),
+        F.col("nome_veiculo").alias("veiculo"),
+        "tipo",
+        "valor_sugerido",
+        "quantidade_vendas",
+        "faturamento",
+        "faturamento_medio",
     )
 
 
 def analise_vendas_temporal(fact) -> DataFrame:
-    """Sales per calendar month of the sale, oldest first; NULL sale dates form the last row."""
-    out = measures.direct(fact, [month_start("data_venda").alias("mes_venda")])
-    return out.orderBy(F.col("mes_venda").asc_nulls_last())
+    """Sales per calendar month of the sale; NULL sale dates form a row of their own."""
+    return measures.direct(fact, [month_start("data_venda").alias("mes_venda")])
 
 
 def analise_vendas_regional(fact, dim_concessionarias, dim_cidades, dim_estados) -> DataFrame:
@@ -100,7 +97,7 @@ def analise_vendas_regional(fact, dim_concessionarias, dim_cidades, dim_estados)
         "quantidade_vendas",
         "faturamento",
         "faturamento_medio",
-    ).orderBy("estado_id", "cidade_id")
+    )
 
 
 # Reference SQL (DuckDB) for the marts, over the fact and dimension SQL. The
