@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carlake.functions import month_start, normalize_spaces, trim_upper, year_of
 from carlake.operators import measures
+from carlake.operators.joins import join_on_counted_side
 from carlake.operators.ordered import running_total
 from carlake.plans import dimensions, facts, marts, staging
 from carlake.plans.marts import geography
@@ -115,12 +116,12 @@ def discount_by_vehicle_type(fact, dim_veiculos) -> DataFrame:
 
 def customer_rfm(fact: DataFrame, as_of: str = REFERENCE_DATE) -> DataFrame:
     """Recency, frequency and value per customer, over distinct sale rows."""
-    # Hash-partitioning by customer once serves both the de-duplication and the
-    # per-customer aggregate: one shuffle instead of three.
+    # De-duplication shuffles on the whole row (evenly spread) and the
+    # per-customer aggregate combines map-side, so a customer holding a large
+    # share of all sales never lands whole in one task.
     rows = (
         fact.where(F.col("cliente_id").isNotNull())
         .select("cliente_id", "venda_id", "valor_venda", "data_venda")
-        .repartition("cliente_id")
         .distinct()
     )
     out = rows.groupBy("cliente_id").agg(
@@ -137,7 +138,6 @@ def repeat_customers(fact: DataFrame) -> DataFrame:
     rows = (
         fact.where(F.col("cliente_id").isNotNull() & F.col("data_venda").isNotNull())
         .select("cliente_id", "venda_id", "data_venda")
-        .repartition("cliente_id")
         .distinct()
     )
     out = rows.groupBy("cliente_id").agg(
@@ -206,7 +206,13 @@ def dealership_pareto(dealership_sales: DataFrame, share: float = 0.8) -> DataFr
 
 
 def atypical_sale_amounts(fact, dim_veiculos, low: float = 0.5, high: float = 1.5) -> DataFrame:
-    rows = fact.join(dim_veiculos.select("veiculo_id", "valor_sugerido"), "veiculo_id").where(
+    """Sales paid at or below zero, or far from the vehicle's suggested price.
+
+    Every sale needs its vehicle's price, so the vehicle table is broadcast
+    when its counted size allows (hot vehicles then cost nothing extra).
+    """
+    prices = dim_veiculos.select("veiculo_id", "valor_sugerido")
+    rows = join_on_counted_side(fact, prices, "veiculo_id", "inner", prices.count()).where(
         F.col("valor_venda").isNotNull() & F.col("valor_sugerido").isNotNull()
     )
     ratio = F.when(F.col("valor_sugerido") != 0, F.col("valor_venda").cast("double") / F.col("valor_sugerido").cast("double"))

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carlake.functions import changed_at
+from carlake.operators.joins import join_on_counted_side
+from carlake.session import shared_folder
 
 # Sale column -> (table it points at, that table's key).
 SALE_REFERENCES: dict[str, tuple[str, str]] = {
@@ -27,27 +29,34 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _sale_references(vendas: DataFrame) -> DataFrame:
-    """(id_vendas, coluna, valor) for the four references of every distinct sale."""
+    """(id_vendas, coluna, valor) for the four references of every sale row."""
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("coluna"), F.col(c).cast("bigint").alias("valor")) for c in SALE_REFERENCES
     ])).alias("r")
-    return vendas.select("id_vendas", pairs).select("id_vendas", "r.coluna", "r.valor").distinct()
+    return vendas.select("id_vendas", pairs).select("id_vendas", "r.coluna", "r.valor")
 
 
 def orphan_sales(vendas: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """One row per sale and reference that is NULL ('nulo') or names no row ('sem_pai')."""
+    """One row per sale and reference that is NULL ('nulo') or names no row ('sem_pai').
+
+    The referenced values are reduced to their distinct set first (combined
+    map-side, so hot dealerships or vehicles cost nothing) and only that set
+    meets the parent keys; the few orphan values found are counted and then
+    broadcast back over the sales, which are never shuffled for the join.
+    """
     refs = _sale_references(vendas)
     keys = _union([
         parents[table].select(F.lit(column).alias("coluna"), F.col(key).cast("bigint").alias("valor"))
         for column, (table, key) in SALE_REFERENCES.items()
     ]).where(F.col("valor").isNotNull())
+    values = refs.where(F.col("valor").isNotNull()).select("coluna", "valor").distinct()
+    shared_folder(vendas.sparkSession)
+    orphan_values = values.join(keys, ["coluna", "valor"], "left_anti").checkpoint()
+    missing = join_on_counted_side(refs, orphan_values, ["coluna", "valor"], "left_semi", orphan_values.count())
     nulls = refs.where(F.col("valor").isNull()).select("id_vendas", "coluna", F.lit("nulo").alias("problema"))
-    missing = (
-        refs.where(F.col("valor").isNotNull())
-        .join(keys, ["coluna", "valor"], "left_anti")
-        .select("id_vendas", "coluna", F.lit("sem_pai").alias("problema"))
-    )
-    return nulls.unionByName(missing)
+    return nulls.unionByName(
+        missing.select("id_vendas", "coluna", F.lit("sem_pai").alias("problema"))
+    ).distinct()
 
 
 def duplicate_sale_keys(tables: dict[str, DataFrame], key: str = "id_vendas") -> DataFrame:
@@ -90,7 +99,7 @@ def unsold_entities(vendas: DataFrame, parents: dict[str, DataFrame]) -> DataFra
     """Keys of dealerships, sellers, vehicles and customers that no sale names."""
     frames = []
     for column, (table, key) in SALE_REFERENCES.items():
-        sold = vendas.select(F.col(column).cast("bigint").alias("id")).where(F.col("id").isNotNull())
+        sold = vendas.select(F.col(column).cast("bigint").alias("id")).where(F.col("id").isNotNull()).distinct()
         frames.append(
             parents[table].select(F.col(key).cast("bigint").alias("id"))
             .join(sold, "id", "left_anti")

@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carlake.operators.joins import join_on_counted_side
 from carlake.plans.analytics import DAY_MICROS
 
 # -- Customer segments --------------------------------------------------------
@@ -82,7 +83,8 @@ def sale_amount_model(fact: DataFrame, dim_veiculos: DataFrame, min_rows: int =
     sales, and to median amounts where there is no list price. Medians come
     from mergeable quantile sketches, one aggregate per vehicle.
     """
-    rows = fact.distinct().join(dim_veiculos.select("veiculo_id", "valor_sugerido"), "veiculo_id", "left")
+    prices = dim_veiculos.select("veiculo_id", "valor_sugerido")
+    rows = join_on_counted_side(fact.distinct(), prices, "veiculo_id", "left", prices.count())
     train = rows.where(F.col("valor_venda").isNotNull() & (F.col("venda_id") % 10 != 0))
     test = rows.where(F.col("venda_id") % 10 == 0)
     ratio = F.col("valor_venda").cast("double") / F.col("valor_sugerido").cast("double")
@@ -203,7 +205,8 @@ def sale_anomaly_scores(fact: DataFrame, dim_veiculos: DataFrame, dim_vendedores
     ``score`` is the Euclidean norm of the three. Medians come from quantile
     sketches, aggregated per vehicle and per seller.
     """
-    sales = fact.distinct().join(dim_veiculos.select("veiculo_id", "valor_sugerido"), "veiculo_id", "left")
+    prices = dim_veiculos.select("veiculo_id", "valor_sugerido")
+    sales = join_on_counted_side(fact.distinct(), prices, "veiculo_id", "left", prices.count())
     log_ratio = F.when((F.col("valor_venda") > 0) & (F.col("valor_sugerido") > 0),
                        F.log(F.col("valor_venda").cast("double") / F.col("valor_sugerido").cast("double")))
     delay = F.timestamp_diff("MICROSECOND", F.col("data_venda"), F.col("data_inclusao")).cast("double") / DAY_MICROS
