@@ -64,10 +64,6 @@ def stream_validate_quarantine(spark: SparkSession, source_dir: str,
     return spark.read.schema("id_vendas bigint, motivos array<string>").parquet(paths.output("quarentena"))
 
 
-def stream_validated_raw(spark: SparkSession, paths: sales.StreamPaths, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(paths.output("raw"))
-
-
 def stream_dedup_vendas(spark: SparkSession, source_dir: str, paths: sales.StreamPaths | None = None) -> DataFrame:
     """The raw table fed with the first occurrence of every arriving (key, change stamp)."""
     src = source(spark, source_dir)

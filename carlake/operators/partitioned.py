@@ -37,7 +37,7 @@ def write_partitioned(df: DataFrame, path: str, date_col: str = "data_venda") ->
     return df.sparkSession.read.parquet(path)
 
 
-def _sql_type(spark: SparkSession, df: DataFrame) -> str:
+def _sql_type(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
@@ -72,7 +72,7 @@ def merge_month_partitioned(spark: SparkSession, model: DataFrame, path: str, sc
 
     table = f"carlake_months_{uuid.uuid4().hex[:12]}"
     spark.sql(
-        f"CREATE TABLE {table} ({_sql_type(spark, stored)}) USING parquet "
+        f"CREATE TABLE {table} ({_sql_type(stored)}) USING parquet "
         f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{path}'"
     )
     try:

@@ -156,9 +156,6 @@ def check_relationships(models: dict[str, DataFrame], checks: list[Check] = WARE
     return children.join(parents, ["modelo", "coluna", "valor"], "left_anti")
 
 
-REPORT_SCHEMA = "modelo string, coluna string, teste string, falhas bigint"
-
-
 def quality_report(spark: SparkSession, models: dict[str, DataFrame],
                    checks: list[Check] = WAREHOUSE_CHECKS) -> DataFrame:
     """One row per declared check with its failure count (0 when it passes).

@@ -22,9 +22,6 @@ from carlake.plans.warehouse import MART_NAMES, Models
 from carlake.sources.store import Warehouse
 from carlake.sources.tables import SOURCE_TABLES
 
-MODEL_ORDER = list(staging.STAGING) + list(dimensions.DIMENSIONS) + ["fct_vendas"] + MART_NAMES
-
-
 @dataclass
 class RefreshResult:
     counts: list[tuple[str, int]]

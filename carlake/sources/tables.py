@@ -118,6 +118,3 @@ class JdbcSource:
             )
         return _require_columns(reader.load(), table)
 
-
-def read_tables(source, names) -> dict[str, DataFrame]:
-    return {name: source.read(name) for name in names}

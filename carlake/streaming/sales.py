@@ -14,13 +14,11 @@ state on local disk rather than in executor memory.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carlake.functions import changed_at, money, month_start
+from carlake.functions import changed_at, money
 from carlake.operators import measures
 from carlake.streaming.batchlog import EPOCH_COLUMN, BatchLog
 
@@ -182,6 +180,3 @@ def daily_revenue_with_cutoff(stream: DataFrame, lateness: str = "7 days") -> Da
         .select("id_concessionarias", F.col("_dia.start").cast("date").alias("dia"), "quantidade_vendas", "_s", "_c")
     )
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
