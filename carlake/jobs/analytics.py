@@ -158,3 +158,10 @@ def missed_updates(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_customer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of customer records linked, transitively, by address or by name at one dealership."""
     return customers.duplicate_customer_groups(source(spark, source_dir).read("clientes"))
+
+
+def suspicious_change_stamps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the eight tables with an update before creation or a stamp after the source was read."""
+    src = source(spark, source_dir)
+    tables = {name: src.read(name) for name in list(SOURCE_TABLES) + [LOADED_SALES]}
+    return diagnostics.suspicious_change_stamps(tables, analytics.REFERENCE_DATE)

@@ -134,6 +134,29 @@ def missed_updates(vendas: DataFrame, copy: DataFrame, max_id: int, max_ts, key:
     return s.join(t, key).select(key, differing.alias("colunas")).where(F.size("colunas") > 0)
 
 
+def suspicious_change_stamps(tables: dict[str, DataFrame], read_at: str) -> DataFrame:
+    """Rows whose change stamps cannot be right, per table (key = first column).
+
+    'atualizacao_antes_inclusao': updated before it was created.
+    'carimbo_futuro': created or updated after ``read_at``, the time the source
+    was read. Such a stamp becomes the load watermark and hides every genuine
+    update stamped before it, so these rows explain updates a load misses.
+    """
+    limit = F.lit(read_at).cast("timestamp_ntz")
+    frames = []
+    for name, df in tables.items():
+        key = df.columns[0]
+        problems = F.array_compact(F.array(
+            F.when(F.col("data_atualizacao") < F.col("data_inclusao"), F.lit("atualizacao_antes_inclusao")),
+            F.when((F.col("data_inclusao") > limit) | (F.col("data_atualizacao") > limit), F.lit("carimbo_futuro")),
+        ))
+        frames.append(
+            df.select(F.lit(name).alias("tabela"), F.col(key).cast("bigint").alias("chave"), "data_inclusao",
+                      "data_atualizacao", F.explode(problems).alias("problema"))
+        )
+    return _union(frames).distinct()
+
+
 # Reference SQL (DuckDB) for the diagnostics.
 
 # Columns of the operational tables, in ordinal order, as the source defines them.
@@ -192,3 +215,11 @@ d AS (SELECT s.id_vendas, list_filter([{', '.join(
       FROM s JOIN t ON s.id_vendas = t.id_vendas)
 SELECT id_vendas, colunas FROM d WHERE len(colunas) > 0
 """
+
+SUSPICIOUS_CHANGE_STAMPS_SQL = "\nUNION\n".join(
+    f"SELECT '{t}' AS tabela, CAST({cols[0]} AS BIGINT) AS chave, data_inclusao, data_atualizacao, "
+    f"'atualizacao_antes_inclusao' AS problema FROM {t} WHERE data_atualizacao < data_inclusao "
+    f"UNION SELECT '{t}', CAST({cols[0]} AS BIGINT), data_inclusao, data_atualizacao, 'carimbo_futuro' FROM {t} "
+    f"WHERE data_inclusao > TIMESTAMP '2025-01-01' OR data_atualizacao > TIMESTAMP '2025-01-01'"
+    for t, cols in RAW_COLUMNS.items()
+)

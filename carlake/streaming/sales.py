@@ -14,6 +14,7 @@ state on local disk rather than in executor memory.
 from __future__ import annotations
 
 from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

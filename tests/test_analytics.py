@@ -31,6 +31,7 @@ CASES = {
     "unsold_entities": diagnostics.UNSOLD_ENTITIES_SQL,
     "source_deletes_not_propagated": diagnostics.SOURCE_DELETES_NOT_PROPAGATED_SQL,
     "missed_updates": diagnostics.MISSED_UPDATES_SQL,
+    "suspicious_change_stamps": diagnostics.SUSPICIOUS_CHANGE_STAMPS_SQL,
 }
 
 
