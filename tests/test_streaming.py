@@ -1,5 +1,6 @@
 import os
 import tempfile
+from datetime import datetime as dt
 
 import pytest
 
@@ -65,3 +66,36 @@ def test_stream_restarts_without_loss_or_double_counting(spark, split_source, na
     result = job(spark, source_dir, paths)
     sql = JOBS[name]
     assert_matches(result, sql, odd)
+
+
+def test_late_sales_beyond_seven_days_are_dropped(spark, tmp_path):
+    # Made-up arrivals: a first file up to 2024-03-20, then a file with one sale 3 days
+    # behind that (kept) and one 12 days behind (dropped: older than the watermark).
+    from carlake.sources.tables import LOADED_SALES
+    from tests import golden
+
+    folder = golden.write_tables(spark, golden.DAY1_SALES)
+    stream_dir = f"{folder}/vendas_stream"
+    first = [golden.sale(10, 1, 1, 1, 1, "100.000", dt(2024, 3, 20, 12), dt(2024, 3, 20, 13))]
+    second = [golden.sale(11, 1, 1, 1, 1, "7.000", dt(2024, 3, 17, 10), dt(2024, 3, 21)),
+              golden.sale(12, 1, 1, 1, 1, "9.000", dt(2024, 3, 8, 10), dt(2024, 3, 21))]
+    spark.createDataFrame(first, golden.SCHEMAS["vendas"]).coalesce(1).write.parquet(f"{stream_dir}/a")
+    paths = StreamPaths(str(tmp_path / "job"))
+    src_dir = tmp_path / "src"
+    src_dir.mkdir()
+    for name in os.listdir(folder):
+        if name.endswith(".parquet") and name not in ("vendas.parquet", f"{LOADED_SALES}.parquet"):
+            os.symlink(f"{folder}/{name}", src_dir / name)
+    os.makedirs(src_dir / "vendas")
+    for f in os.listdir(f"{stream_dir}/a"):
+        if f.endswith(".parquet"):
+            os.link(f"{stream_dir}/a/{f}", src_dir / "vendas" / f"a-{f}")
+    streams.stream_daily_revenue_late_cutoff(spark, str(src_dir), paths)
+    spark.createDataFrame(second, golden.SCHEMAS["vendas"]).coalesce(1).write.parquet(f"{stream_dir}/b")
+    for f in os.listdir(f"{stream_dir}/b"):
+        if f.endswith(".parquet"):
+            os.link(f"{stream_dir}/b/{f}", src_dir / "vendas" / f"b-{f}")
+    out = {str(r["dia"]): r["faturamento"] for r in streams.stream_daily_revenue_late_cutoff(spark, str(src_dir), paths).collect()}
+    assert str(out.get("2024-03-17")) == "7.00"
+    assert "2024-03-08" not in out
+    assert str(out["2024-03-20"]) == "100.00"
