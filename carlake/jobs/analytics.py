@@ -165,3 +165,17 @@ def suspicious_change_stamps(spark: SparkSession, source_dir: str) -> DataFrame:
     src = source(spark, source_dir)
     tables = {name: src.read(name) for name in list(SOURCE_TABLES) + [LOADED_SALES]}
     return diagnostics.suspicious_change_stamps(tables, analytics.REFERENCE_DATE)
+
+
+def seller_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales measures per seller, shown with the seller's current dealership."""
+    m = _m(spark, source_dir, "seller_month_revenue")
+    return analytics.seller_month_revenue(m.fact(), m.dim("dim_vendedores"), m.dim("dim_concessionarias"))
+
+
+def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the sales source and its warehouse copy differ by key, and what the next load takes of each."""
+    src = source(spark, source_dir)
+    copy = src.read(LOADED_SALES)
+    wm = incremental.table_watermark(copy, "id_vendas")
+    return diagnostics.load_reconciliation(src.read("vendas"), copy, wm.max_id, wm.max_updated_at)

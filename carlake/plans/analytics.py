@@ -332,6 +332,17 @@ def seller_revenue_concentration(fact: DataFrame) -> DataFrame:
     )
 
 
+def seller_month_revenue(fact, dim_vendedores, dim_concessionarias) -> DataFrame:
+    """Sales measures per seller and month of sale, with the seller's current dealership."""
+    parts = measures.partial(fact, ["vendedor_id", month_start("data_venda").alias("mes_venda")])
+    joined = parts.join(dim_vendedores.select("vendedor_id", "nome_vendedor", "concessionaria_id"), "vendedor_id").join(
+        dim_concessionarias.select("concessionaria_id", "concessionaria"), "concessionaria_id"
+    )
+    out = measures.final(joined, ["vendedor_id", "nome_vendedor", "concessionaria_id", "concessionaria", "mes_venda"])
+    return out.select("vendedor_id", F.col("nome_vendedor").alias("vendedor"), "concessionaria_id", "concessionaria",
+                      "mes_venda", "quantidade_vendas", "faturamento", "faturamento_medio")
+
+
 # Reference SQL (DuckDB) for the analyses, written row by row over the fact
 # and dimension SQL, without the pre-aggregation the Spark plans use.
 _WITH = f"""WITH f AS ({facts.FCT_VENDAS_SQL}),
@@ -504,3 +515,9 @@ SELECT s.concessionaria_id, count(*) AS vendedores,
   CASE WHEN min(s.s) < 0 THEN NULL ELSE sum(power(CAST(s.s AS DOUBLE) / CAST(t.total AS DOUBLE), 2)) END AS hhi
 FROM s JOIN t ON s.concessionaria_id = t.concessionaria_id WHERE t.total > 0 GROUP BY 1
 """
+
+SELLER_MONTH_REVENUE_SQL = _WITH + f"""
+SELECT v.vendedor_id, v.nome_vendedor AS vendedor, c.concessionaria_id, c.concessionaria, {_MONTH} AS mes_venda, {_MEASURES}
+FROM f JOIN ven v ON f.vendedor_id = v.vendedor_id JOIN con c ON c.concessionaria_id = v.concessionaria_id
+GROUP BY 1, 2, 3, 4, 5
+"""

@@ -157,6 +157,42 @@ def suspicious_change_stamps(tables: dict[str, DataFrame], read_at: str) -> Data
     return _union(frames).distinct()
 
 
+def load_reconciliation(vendas: DataFrame, copy: DataFrame, max_id: int, max_ts, key: str = "id_vendas") -> DataFrame:
+    """Source against warehouse copy, by key: how many keys are only in the source
+    ('so_origem'), only in the copy ('so_copia'), in both with different rows
+    ('diferente', NULLs equal) or identical ('igual'), and how many of each the
+    next incremental load would extract (``extraidas``).
+
+    Both sides are reduced to one row per key first; the comparison is a
+    single full outer join on the key.
+    """
+    columns = sorted(c for c in vendas.columns if c != key and c in copy.columns)
+
+    def one_row_per_key(df: DataFrame, tag: str) -> DataFrame:
+        rows = df.select(key, *columns).distinct()
+        return rows.groupBy(key).agg(
+            F.count(F.lit(1)).alias(f"_{tag}_versions"), F.first(F.struct(*columns)).alias(f"_{tag}")
+        )
+    s = one_row_per_key(vendas, "s")
+    t = one_row_per_key(copy, "t")
+    both = s.join(t, key, "full_outer")
+    stamp = F.coalesce(F.col("_s.data_atualizacao"), F.col("_s.data_inclusao"))
+    if max_ts is None:
+        taken = F.col("_s").isNotNull()
+    else:
+        ts = F.lit(max_ts.isoformat(sep=" ")).cast("timestamp_ntz")
+        taken = F.col("_s").isNotNull() & ((F.col(key) > F.lit(max_id)) | (stamp >= ts))
+    category = (
+        F.when(F.col("_t").isNull(), "so_origem")
+        .when(F.col("_s").isNull(), "so_copia")
+        .when((F.col("_s_versions") > 1) | (F.col("_t_versions") > 1) | ~F.col("_s").eqNullSafe(F.col("_t")), "diferente")
+        .otherwise("igual")
+    )
+    return both.groupBy(category.alias("categoria")).agg(
+        F.count(F.lit(1)).alias("chaves"), F.count_if(taken).alias("extraidas")
+    )
+
+
 # Reference SQL (DuckDB) for the diagnostics.
 
 # Columns of the operational tables, in ordinal order, as the source defines them.
@@ -223,3 +259,20 @@ SUSPICIOUS_CHANGE_STAMPS_SQL = "\nUNION\n".join(
     f"WHERE data_inclusao > TIMESTAMP '2025-01-01' OR data_atualizacao > TIMESTAMP '2025-01-01'"
     for t, cols in RAW_COLUMNS.items()
 )
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH w AS (SELECT max(id_vendas) AS max_id, max(coalesce(data_atualizacao, data_inclusao)) AS max_ts FROM vendas_carregadas),
+s AS (SELECT DISTINCT * FROM vendas), t AS (SELECT DISTINCT {', '.join(RAW_COLUMNS['vendas'])} FROM vendas_carregadas),
+sk AS (SELECT id_vendas, count(*) AS n FROM s GROUP BY 1), tk AS (SELECT id_vendas, count(*) AS n FROM t GROUP BY 1),
+k AS (SELECT coalesce(sk.id_vendas, tk.id_vendas) AS id_vendas, sk.n AS sn, tk.n AS tn FROM sk FULL JOIN tk ON sk.id_vendas = tk.id_vendas),
+c AS (
+  SELECT k.id_vendas,
+    CASE WHEN k.tn IS NULL THEN 'so_origem' WHEN k.sn IS NULL THEN 'so_copia'
+         WHEN k.sn > 1 OR k.tn > 1 OR EXISTS (SELECT 1 FROM s JOIN t ON s.id_vendas = t.id_vendas
+              WHERE s.id_vendas = k.id_vendas AND ({', '.join('s.' + c for c in _SALE_COLUMNS)}) IS DISTINCT FROM
+              ({', '.join('t.' + c for c in _SALE_COLUMNS)})) THEN 'diferente' ELSE 'igual' END AS categoria,
+    k.sn IS NOT NULL AND EXISTS (SELECT 1 FROM s, w WHERE s.id_vendas = k.id_vendas AND (s.id_vendas > w.max_id
+      OR coalesce(s.data_atualizacao, s.data_inclusao) >= w.max_ts)) AS taken
+  FROM k)
+SELECT categoria, count(*) AS chaves, count(*) FILTER (WHERE taken) AS extraidas FROM c GROUP BY 1
+"""

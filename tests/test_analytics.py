@@ -32,6 +32,8 @@ CASES = {
     "source_deletes_not_propagated": diagnostics.SOURCE_DELETES_NOT_PROPAGATED_SQL,
     "missed_updates": diagnostics.MISSED_UPDATES_SQL,
     "suspicious_change_stamps": diagnostics.SUSPICIOUS_CHANGE_STAMPS_SQL,
+    "load_reconciliation": diagnostics.LOAD_RECONCILIATION_SQL,
+    "seller_month_revenue": analytics.SELLER_MONTH_REVENUE_SQL,
 }
 
 
