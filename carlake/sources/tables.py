@@ -106,7 +106,7 @@ class JdbcSource:
                 .load()
                 .first()
             )
-        except Exception as exc:  # the driver reports a missing table as a generic SQL error
+        except Exception as exc:  # JDBC drivers report a missing table as a generic SQL error
             raise MissingSourceTable(table, str(exc).splitlines()[0]) from exc
         reader = self._reader().option("dbtable", table)
         if bounds is not None and bounds["lo"] is not None:

@@ -170,3 +170,13 @@ def test_moved_sale_leaves_no_stale_month(spark, day1):
     assert months == ["mes_particao=2024-02", "mes_particao=2024-03"]
     got = {r["venda_id"]: r["data_venda"] for r in out.collect()}
     assert sorted(got) == [1, 2, 3, 4, 5] and got[1] == dt.datetime(2024, 3, 5)
+
+
+def test_one_missing_table_does_not_stop_the_others(spark, day2):
+    src = ParquetSource(spark, day2)
+    tables = {"estados": "id_estados", "nao_existe": "id", "vendas": "id_vendas"}
+    targets = {"vendas": src.read("vendas_carregadas")}
+    with pytest.raises(incremental.LoadErrors, match="nao_existe") as failure:
+        incremental.load_all_tables(spark, src, tables, targets, run_warehouse(spark, "golden_all"))
+    loaded = {r.table: r.extracted for r in failure.value.results}
+    assert loaded == {"estados": 2, "vendas": 4}
