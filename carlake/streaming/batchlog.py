@@ -6,6 +6,11 @@ batch whose epoch already has a committed folder (Spark's ``_SUCCESS``
 marker) is skipped, so a replay neither loses nor doubles rows, and a folder
 left by a write that stopped midway is never read. Writing per batch costs
 the batch's size, not the table's; readers resolve the latest row per key.
+
+``compact`` writes that resolution as a snapshot covering every epoch so
+far (``<root>/snapshot=<id>-<random>/``); readers then take the newest
+snapshot plus only the epochs after it, so reads stay proportional to the
+table, not to the stream's history. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from carlake.sources import fs
 
 EPOCH_COLUMN = "_epoch"
 PREFIX = "epoch="
+SNAPSHOT = "snapshot="
 
 
 class BatchLog:
@@ -26,11 +32,23 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _committed(self, prefix: str) -> list[tuple[int, str]]:
+        """(epoch, folder) of committed folders with ``prefix``, oldest first."""
+        out = []
+        for d in fs.child_dirs(self.spark, self.root):
+            if d.startswith(prefix) and fs.exists(self.spark, f"{self.root}/{d}/_SUCCESS"):
+                out.append((int(d[len(prefix):].split("-")[0]), d))
+        return sorted(out)
+
     def committed(self) -> list[str]:
-        return [
-            d for d in fs.child_dirs(self.spark, self.root)
-            if d.startswith(PREFIX) and fs.exists(self.spark, f"{self.root}/{d}/_SUCCESS")
-        ]
+        return [d for _, d in self._committed(PREFIX)]
+
+    def _live_paths(self) -> list[str]:
+        """The newest snapshot (if any) and the epochs committed after it."""
+        snapshots = self._committed(SNAPSHOT)
+        covered = snapshots[-1][0] if snapshots else -1
+        paths = [f"{self.root}/{snapshots[-1][1]}"] if snapshots else []
+        return paths + [f"{self.root}/{d}" for e, d in self._committed(PREFIX) if e > covered]
 
     def has_epoch(self, epoch_id: int) -> bool:
         tag = f"{PREFIX}{epoch_id:012d}-"
@@ -45,15 +63,31 @@ class BatchLog:
         return True
 
     def read(self, schema) -> DataFrame:
-        """Every committed batch, with its epoch column; empty (with ``schema``) if none."""
-        paths = [f"{self.root}/{d}" for d in self.committed()]
+        """The live rows (newest snapshot and later batches) with their epoch; empty (with ``schema``) if none."""
+        paths = self._live_paths()
         if not paths:
             empty = self.spark.createDataFrame([], schema)
             return empty.withColumn(EPOCH_COLUMN, F.lit(None).cast("bigint"))
         return self.spark.read.parquet(*paths)
 
-    def latest(self, schema, keys: list[str], order: list | None = None) -> DataFrame:
-        """The newest row of every key: highest epoch, then ``order`` (descending) to break ties."""
+    def latest(self, schema, keys: list[str], order: list | None = None, keep_epoch: bool = False) -> DataFrame:
+        """The newest row of every key: by ``order`` if given, else the highest epoch."""
         rows = self.read(schema)
-        w = Window.partitionBy(*keys).orderBy(F.col(EPOCH_COLUMN).desc(), *(order or []))
-        return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", EPOCH_COLUMN)
+        w = Window.partitionBy(*keys).orderBy(*(order or [F.col(EPOCH_COLUMN).desc()]))
+        out = rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+        return out if keep_epoch else out.drop(EPOCH_COLUMN)
+
+    def compact(self, schema, keys: list[str], order: list | None = None) -> bool:
+        """Write the newest row per key as a snapshot covering every committed epoch.
+
+        ``order`` must be the one readers use to pick the newest row. Returns
+        False when there is nothing newer than the last snapshot.
+        """
+        epochs = self._committed(PREFIX)
+        snapshots = self._committed(SNAPSHOT)
+        if not epochs or (snapshots and snapshots[-1][0] >= epochs[-1][0]):
+            return False
+        upto = epochs[-1][0]
+        rows = self.latest(schema, keys, order, keep_epoch=True)
+        rows.write.mode("errorifexists").parquet(f"{self.root}/{SNAPSHOT}{upto:012d}-{uuid.uuid4().hex[:8]}")
+        return True

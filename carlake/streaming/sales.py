@@ -68,16 +68,27 @@ def start_upsert(stream: DataFrame, log: BatchLog, key: str, checkpoint: str, av
     return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
+def arrival_schema(initial: DataFrame) -> T.StructType:
+    return T.StructType(initial.schema.fields + [T.StructField(STAMP, T.TimestampNTZType())])
+
+
+def arrival_order() -> list:
+    """Newest arrival first: greatest change stamp, then the later batch."""
+    return [F.col(STAMP).desc_nulls_last(), F.col(EPOCH_COLUMN).desc()]
+
+
+def compact_arrivals(initial: DataFrame, log: BatchLog, key: str) -> bool:
+    """Fold the arrivals so far into one snapshot (see ``BatchLog.compact``)."""
+    return log.compact(arrival_schema(initial), [key], arrival_order())
+
+
 def upserted_table(initial: DataFrame, log: BatchLog, key: str, columns: list[str] | None = None) -> DataFrame:
     """The table after the upserts: arrived keys take their newest arrival, the rest stay as they were.
 
     Across batches the row with the greatest change stamp wins, then the later
     batch, so the result does not depend on how rows were batched.
     """
-    schema = T.StructType(initial.schema.fields + [T.StructField(STAMP, T.TimestampNTZType())])
-    arrived = log.read(schema)
-    w = Window.partitionBy(key).orderBy(F.col(STAMP).desc_nulls_last(), F.col(EPOCH_COLUMN).desc())
-    winners = arrived.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*initial.columns)
+    winners = log.latest(arrival_schema(initial), [key], arrival_order()).select(*initial.columns)
     untouched = initial.join(winners.select(F.col(key).alias("_arrived")), F.col(key) == F.col("_arrived"), "left_anti")
     return untouched.unionByName(winners).select(*(columns or initial.columns))
 

@@ -99,3 +99,28 @@ def test_late_sales_beyond_seven_days_are_dropped(spark, tmp_path):
     assert str(out.get("2024-03-17")) == "7.00"
     assert "2024-03-08" not in out
     assert str(out["2024-03-20"]) == "100.00"
+
+
+def test_compaction_keeps_the_result_and_later_batches(spark, split_source):
+    from carlake.streaming import sales
+    from carlake.streaming.batchlog import BatchLog
+
+    folder, staging, odd = split_source
+    parts = sorted(f for f in os.listdir(staging) if f.endswith(".parquet"))
+    run_folder = tempfile.mkdtemp(prefix="carlake-compact-", dir=folder)
+    source_dir = f"{run_folder}/src"
+    os.makedirs(source_dir)
+    for entry in os.listdir(folder):
+        if entry.endswith(".parquet"):
+            os.symlink(f"{folder}/{entry}", f"{source_dir}/{entry}")
+    paths = StreamPaths(f"{run_folder}/job")
+    _arrive(source_dir, staging, parts[:3])
+    streams.stream_upsert_vendas(spark, source_dir, paths)
+    log = BatchLog(spark, paths.output("chegadas"))
+    initial = spark.read.parquet(f"{source_dir}/{LOADED_SALES}.parquet")
+    assert sales.compact_arrivals(initial, log, "id_vendas")
+    assert not sales.compact_arrivals(initial, log, "id_vendas")
+    _arrive(source_dir, staging, parts[3:])
+    result = streams.stream_upsert_vendas(spark, source_dir, paths)
+    assert_matches(result, JOBS["stream_upsert_vendas"], odd)
+    assert len(log._live_paths()) < len(log.committed()) + 1
