@@ -38,7 +38,7 @@ def rfm_features(rfm: DataFrame) -> DataFrame:
 
 def _nearest(centres: list[list[float]], features: list[str]) -> Column:
     """Index of the nearest centre (first one on ties), as a column expression."""
-    dists = [reduce(lambda a, b: a + b, [(F.col(f) - F.lit(c[i])) ** 2 for i, f in enumerate(features)]) for c in centres]
+    dists = [_squared_distance(c, features) for c in centres]
     best = F.lit(0)
     best_d = dists[0]
     for j in range(1, len(dists)):
@@ -47,23 +47,43 @@ def _nearest(centres: list[list[float]], features: list[str]) -> Column:
     return best
 
 
+def _squared_distance(centre: list[float], features: list[str]) -> Column:
+    return reduce(lambda a, b: a + b, [(F.col(f) - F.lit(centre[i])) ** 2 for i, f in enumerate(features)])
+
+
 def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7, max_refinements: int = 100) -> DataFrame:
     """Segments 0..k-1 minimising the within-segment sum of squares.
 
     MLlib's k-means|| finds the centres; Lloyd steps then continue (centres
     broadcast as literals, means by a k-row aggregate) until the means of the
     assignment are the centres themselves, so every customer ends nearest to
-    its own segment's mean. ``features`` should be stored or checkpointed:
-    it is scanned once per step.
+    its own segment's mean. A segment left empty is re-seeded with the
+    customer farthest from its own centre, so none stays empty while there
+    are at least k distinct customers. ``features`` should be stored or
+    checkpointed: it is scanned once per step.
     """
     assembled = VectorAssembler(inputCols=RFM_FEATURES, outputCol="_x").transform(features)
     model = KMeans(k=k, seed=seed, featuresCol="_x", maxIter=50, tol=1e-9).fit(assembled)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
+    while len(centres) < k:
+        centres.append(list(centres[-1]))
     for _ in range(max_refinements):
         assigned = features.withColumn("segmento", _nearest(centres, RFM_FEATURES))
-        means = {r["segmento"]: [r[f] for f in RFM_FEATURES]
-                 for r in assigned.groupBy("segmento").agg(*[F.avg(f).alias(f) for f in RFM_FEATURES]).collect()}
-        updated = [means.get(j, centres[j]) for j in range(len(centres))]
+        stats = assigned.groupBy("segmento").agg(*[F.avg(f).alias(f) for f in RFM_FEATURES]).collect()
+        means = {r["segmento"]: [r[f] for f in RFM_FEATURES] for r in stats}
+        empty = [j for j in range(k) if j not in means]
+        if empty:
+            own = F.lit(0.0)
+            for j, c in enumerate(centres):
+                own = F.when(F.col("segmento") == j, _squared_distance(c, RFM_FEATURES)).otherwise(own)
+            far = assigned.withColumn("_d", own).agg(F.max_by(F.struct(*RFM_FEATURES), F.col("_d")).alias("p")).first()["p"]
+            updated = [means.get(j, centres[j]) for j in range(k)]
+            updated[empty[0]] = [far[f] for f in RFM_FEATURES]
+            if updated == centres:
+                break
+            centres = updated
+            continue
+        updated = [means[j] for j in range(k)]
         shift = max(abs(a - b) for c, u in zip(centres, updated) for a, b in zip(c, u))
         centres = updated
         if shift == 0.0:

@@ -111,3 +111,12 @@ def test_anomaly_scores_rank_negative_amounts_high(spark, sf01):
     ranked = [r["venda_id"] for r in sorted(rows, key=lambda r: -r["score"])]
     top = set(ranked[: max(1, len(ranked) // 20)])
     assert all(i in top for (i,) in negative)
+
+
+def test_kmeans_reseeds_empty_segments(spark):
+    # Made-up features: many customers on two points and a few elsewhere, so k-means can end with empty segments.
+    rows = [(i, 0.0, 0.0, 0.0) for i in range(50)] + [(100 + i, 5.0, 5.0, 5.0) for i in range(50)] + \
+           [(200, 1.0, 0.0, 0.0), (201, 0.0, 4.0, 1.0), (202, 3.0, 3.0, 0.0)]
+    df = spark.createDataFrame(rows, "cliente_id bigint, f_frequencia double, f_valor double, f_recencia double")
+    segments = {r["segmento"] for r in learning.kmeans_segments(df).collect()}
+    assert segments == {0, 1, 2, 3, 4}
