@@ -130,14 +130,19 @@ def load_incremental(source: DataFrame, target: DataFrame | None, key: str, stor
     The batch is written once (a snapshot of the source at extract time) and
     then counted, anti-joined and appended from the stored files, so a source
     that changes during the load, or a lost executor, cannot make the three
-    steps disagree. An empty batch writes nothing and reports 0.
+    steps disagree. An empty batch writes nothing and reports 0. With no
+    target at all (a first load) the source is written once as the new table.
     """
+    if target is None:
+        # An absent target: the batch is the whole source and is the new table,
+        # so it is written once instead of as a batch and then again as the table.
+        new = store.write(extract_full(source), table)
+        rows = new.count()
+        return LoadResult(table, rows, rows, new)
     wm = table_watermark(target, key)
     batch = store.write(extract_incremental(source, key, wm), f"_batch_{table}")
     extracted = batch.count()
     schema = source.schema
-    if target is None:
-        target = source.sparkSession.createDataFrame([], schema)
     if extracted == 0:
         current = align_columns(target, schema)
         return LoadResult(table, 0, current.count(), current)
