@@ -70,20 +70,19 @@ def merge_month_partitioned(spark: SparkSession, model: DataFrame, path: str, sc
     kept = join_on_counted_side(stored.where(_in_months(touched)), keys, on, "left_anti", n)
     staged = scratch.write(kept.unionByName(rows), "_months_rewritten")
 
+    # The overwrite runs in a session of its own: dynamic partition overwrite is
+    # a session setting, and other jobs sharing this session must not see it.
+    isolated = spark.newSession()
+    isolated.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    rewritten = isolated.read.parquet(scratch.current_path("_months_rewritten"))
     table = f"carlake_months_{uuid.uuid4().hex[:12]}"
-    spark.sql(
+    isolated.sql(
         f"CREATE TABLE {table} ({_sql_type(stored)}) USING parquet "
         f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{path}'"
     )
     try:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        mode_key = "spark.sql.sources.partitionOverwriteMode"
-        previous_mode = spark.conf.get(mode_key)
-        spark.conf.set(mode_key, "dynamic")
-        try:
-            staged.select(*stored.columns).write.insertInto(table, overwrite=True)
-        finally:
-            spark.conf.set(mode_key, previous_mode)
+        isolated.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        rewritten.select(*stored.columns).write.insertInto(table, overwrite=True)
         present = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in stored.schema.fields
                             if f.name != PARTITION_COLUMN)
@@ -91,7 +90,7 @@ def merge_month_partitioned(spark: SparkSession, model: DataFrame, path: str, sc
             if month in present:
                 continue
             spec = "NULL" if month is None else f"'{month}'"
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({PARTITION_COLUMN} = {spec}) SELECT {nothing} WHERE false")
+            isolated.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({PARTITION_COLUMN} = {spec}) SELECT {nothing} WHERE false")
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        isolated.sql(f"DROP TABLE IF EXISTS {table}")
     return spark.read.parquet(path).drop(PARTITION_COLUMN)

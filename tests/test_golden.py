@@ -180,3 +180,19 @@ def test_one_missing_table_does_not_stop_the_others(spark, day2):
         incremental.load_all_tables(spark, src, tables, targets, run_warehouse(spark, "golden_all"))
     loaded = {r.table: r.extracted for r in failure.value.results}
     assert loaded == {"estados": 2, "vendas": 4}
+
+
+def test_sale_leaving_the_null_month_empties_it(spark):
+    undated = [golden.sale(1, 1, 1, 1, 1, "10.000", None, dt.datetime(2024, 2, 1))] + golden.DAY1_SALES[1:]
+    folder = golden.write_tables(spark, undated)
+    src = ParquetSource(spark, folder)
+    store = run_warehouse(spark, "golden_null_month")
+    path = f"{store.root}/fct_mes"
+    partitioned.write_partitioned(Models(src).full_fact(), path)
+    assert "mes_particao=__HIVE_DEFAULT_PARTITION__" in os.listdir(path)
+    dated = golden.DAY1_SALES[1:] + [golden.sale(1, 1, 1, 1, 1, "10.000", dt.datetime(2024, 2, 3), dt.datetime(2024, 2, 1),
+                                                 dt.datetime(2024, 3, 6))]
+    today = Models(src, raw_overrides={"vendas": spark.createDataFrame(dated, golden.SCHEMAS["vendas"])})
+    out = partitioned.merge_month_partitioned(spark, today.full_fact(), path, store)
+    assert "mes_particao=__HIVE_DEFAULT_PARTITION__" not in os.listdir(path)
+    assert sorted(r["venda_id"] for r in out.collect()) == [1, 2, 3, 4, 5]
