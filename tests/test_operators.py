@@ -47,3 +47,12 @@ def test_money_overflow_raises(spark):
     df = spark.createDataFrame([("99999999.995",)], "s string").selectExpr("CAST(s AS DECIMAL(12,3)) AS v")
     with pytest.raises(Exception):
         df.select(money("v")).collect()
+
+
+def test_jdbc_source_names_the_table_it_could_not_read(spark):
+    from carlake.sources.tables import JdbcSource, MissingSourceTable
+
+    # A URL no JDBC driver accepts: nothing is contacted, the read fails at once.
+    source = JdbcSource(spark, "jdbc:carlake-none://nowhere/db")
+    with pytest.raises(MissingSourceTable, match="'vendas'"):
+        source.read("vendas")
