@@ -1,0 +1 @@
+"""carlake: incremental sales analytics for a car-dealership network on Apache Spark."""
