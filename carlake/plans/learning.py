@@ -128,32 +128,44 @@ def sale_amount_model(fact: DataFrame, dim_veiculos: DataFrame, min_rows: int =
 def revenue_forecast(monthly: DataFrame, horizon: int = 3) -> DataFrame:
     """Forecast each dealership's revenue for the ``horizon`` months after the last month with sales.
 
-    Seasonal naive with drift: the same month a year earlier, scaled by the
-    dealership's last twelve months over the twelve before (1 when either is
-    missing or not positive); months without a year-earlier value take the
-    last twelve months' mean. Each dealership's history is a few dozen
-    monthly rows, so the per-dealership work is bounded.
+    forecast = level x season x growth, where ``level`` is the dealership's
+    mean monthly revenue over its last twelve months, ``season`` the
+    network-wide weight of that calendar month (each month's revenue over the
+    mean month of its year, averaged over the years), and ``growth`` the
+    network's last twelve months over the twelve before, carried from the
+    middle of the level window to the forecast month. Seasonality and growth
+    are pooled over the network because one dealership-month is too noisy to
+    estimate them; they come from a few dozen monthly totals. Per-dealership
+    work is bounded by the calendar.
     """
     rows = monthly.where(F.col("mes_venda").isNotNull() & F.col("faturamento").isNotNull())
     end = rows.select(F.max("mes_venda")).scalar()
-    months_back = F.months_between(end, F.col("mes_venda")).cast("int")
-    recent = rows.withColumn("_back", months_back)
-    per_dealer = recent.groupBy("concessionaria_id").agg(
-        F.sum(F.when(F.col("_back") < 12, F.col("faturamento"))).alias("_last12"),
-        F.sum(F.when((F.col("_back") >= 12) & (F.col("_back") < 24), F.col("faturamento"))).alias("_prev12"),
+    back = F.months_between(end, F.col("mes_venda")).cast("int")
+    network = rows.groupBy("mes_venda").agg(F.sum("faturamento").cast("double").alias("_net"))
+    yearly = network.groupBy(F.year("mes_venda").alias("_y")).agg(F.avg("_net").alias("_year_mean"),
+                                                                   F.count(F.lit(1)).alias("_months"))
+    season = (
+        network.join(yearly, F.year("mes_venda") == F.col("_y"))
+        .where(F.col("_months") == 12)
+        .groupBy(F.month("mes_venda").alias("_m"))
+        .agg(F.avg(F.col("_net") / F.col("_year_mean")).alias("_season"))
     )
-    growth = F.when((F.col("_last12") > 0) & (F.col("_prev12") > 0),
-                    F.col("_last12").cast("double") / F.col("_prev12").cast("double")).otherwise(F.lit(1.0))
-    targets = per_dealer.select(
-        "concessionaria_id", growth.alias("_growth"), (F.col("_last12").cast("double") / 12).alias("_level"),
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("passo"),
-    ).withColumn("mes_venda", F.add_months(F.lit(end).cast("date"), F.col("passo")).cast("timestamp_ntz"))
-    year_before = recent.select(
-        "concessionaria_id", F.add_months(F.col("mes_venda").cast("date"), 12).cast("timestamp_ntz").alias("mes_venda"),
-        F.col("faturamento").cast("double").alias("_seasonal"),
+    recent = network.withColumn("_back", back)
+    growth = recent.select(
+        F.coalesce(
+            F.sum(F.when(F.col("_back") < 12, F.col("_net"))) / F.sum(F.when((F.col("_back") >= 12) & (F.col("_back") < 24), F.col("_net"))),
+            F.lit(1.0),
+        )
+    ).scalar()
+    level = rows.withColumn("_back", back).where(F.col("_back") < 12).groupBy("concessionaria_id").agg(
+        (F.sum("faturamento").cast("double") / 12).alias("_level")
     )
-    out = targets.join(year_before, ["concessionaria_id", "mes_venda"], "left")
-    forecast = F.coalesce(F.col("_seasonal") * F.col("_growth"), F.col("_level"), F.lit(0.0))
+    targets = level.select(
+        "concessionaria_id", "_level", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("passo")
+    ).withColumn("mes_venda", F.add_months(F.lit(end).cast("date"), F.col("passo")).cast("timestamp_ntz"))
+    out = targets.join(season, F.month("mes_venda") == F.col("_m"), "left")
+    drift = F.pow(F.greatest(growth, F.lit(0.0)), (F.col("passo") + 5.5) / 12.0)
+    forecast = F.col("_level") * F.coalesce(F.col("_season"), F.lit(1.0)) * drift
     return out.select("concessionaria_id", "mes_venda", F.col("passo").cast("int").alias("passo"),
                       forecast.alias("faturamento_previsto"))
 
@@ -173,7 +185,8 @@ def customer_history(fact: DataFrame, as_of: str) -> DataFrame:
 
     return rows.groupBy("cliente_id").agg(
         F.count_distinct("venda_id").cast("double").alias("compras"),
-        F.log1p(F.coalesce(F.sum("valor_venda").cast("double"), F.lit(0.0)) / 1000.0).alias("log_valor"),
+        F.log1p(F.greatest(F.coalesce(F.sum("valor_venda").cast("double"), F.lit(0.0)), F.lit(0.0)) / 1000.0)
+        .alias("log_valor"),
         days(F.max("data_venda")).alias("dias_desde_ultima"),
         days(F.min("data_venda")).alias("dias_desde_primeira"),
         F.count_distinct(F.trunc(F.col("data_venda").cast("date"), "month")).cast("double").alias("meses_ativos"),

@@ -3,6 +3,7 @@ import math
 import pytest
 
 from carlake.jobs import analytics, learned
+from carlake.plans import analytics as analytics_plans
 from carlake.plans import learning
 from tests.oracle import duck
 
@@ -120,3 +121,44 @@ def test_kmeans_reseeds_empty_segments(spark):
     df = spark.createDataFrame(rows, "cliente_id bigint, f_frequencia double, f_valor double, f_recencia double")
     segments = {r["segmento"] for r in learning.kmeans_segments(df).collect()}
     assert segments == {0, 1, 2, 3, 4}
+
+
+def _held_out_fact(spark, folder):
+    from carlake.jobs.common import models
+
+    m = models(spark, folder, "held_out")
+    return m, m.store.write(m.fact(), "fct_vendas")
+
+
+def test_propensity_ranks_next_year_buyers_first(spark, sf01):
+    from pyspark.sql import functions as F
+
+    m, fact = _held_out_fact(spark, sf01)
+    scores = learning.repurchase_propensity(fact, m.raw("clientes"), as_of="2024-01-01")
+    buyers = (fact.where((F.col("data_venda") >= "2024-01-01") & (F.col("data_venda") < "2025-01-01"))
+              .select("cliente_id").distinct().withColumn("y", F.lit(1)))
+    rows = scores.join(buyers, "cliente_id", "left").fillna({"y": 0}).collect()
+    pos = [r["probabilidade"] for r in rows if r["y"] == 1]
+    neg = sorted(r["probabilidade"] for r in rows if r["y"] == 0)
+    import bisect
+
+    auc = sum(bisect.bisect_left(neg, p) + 0.5 * (bisect.bisect_right(neg, p) - bisect.bisect_left(neg, p))
+              for p in pos) / (len(pos) * len(neg))
+    assert auc > 0.6
+
+
+def test_forecast_beats_the_twelve_month_mean_on_a_held_out_quarter(spark, sf01):
+    from pyspark.sql import functions as F
+
+    m, fact = _held_out_fact(spark, sf01)
+    monthly = analytics_plans.revenue_by_dealership_month(fact, m.dim("dim_concessionarias"))
+    history = monthly.where(F.col("mes_venda") < "2024-10-01")
+    forecast = learning.revenue_forecast(history)
+    actual = monthly.where(F.col("mes_venda") >= "2024-10-01").select(
+        "concessionaria_id", "mes_venda", F.col("faturamento").cast("double").alias("real"))
+    naive = history.where(F.col("mes_venda") >= "2023-10-01").groupBy("concessionaria_id").agg(
+        (F.sum("faturamento").cast("double") / 12).alias("media"))
+    r = forecast.join(actual, ["concessionaria_id", "mes_venda"]).join(naive, "concessionaria_id").agg(
+        F.avg(F.abs(F.col("faturamento_previsto") - F.col("real"))).alias("model"),
+        F.avg(F.abs(F.col("media") - F.col("real"))).alias("naive")).first()
+    assert r["model"] < r["naive"]
