@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from carlake.functions import changed_at, money
 from carlake.operators import measures
+from carlake.operators.joins import join_on_counted_side
 from carlake.streaming.batchlog import EPOCH_COLUMN, BatchLog
 
 STAMP = "_changed_at"
@@ -141,11 +142,14 @@ def with_reasons(stream: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
 
     Each reference is checked by a left join to the distinct keys of its
     table (a stream-static join: the keys are read once per micro-batch).
+    The key sets are counted once when the query is built and broadcast
+    only when the count is under the limit; larger ones are joined by
+    shuffle in each micro-batch.
     """
     out = stream
     for column, key in REFERENCES.items():
         known = parents[column].select(F.col(key).alias(f"_known_{column}")).where(F.col(f"_known_{column}").isNotNull()).distinct()
-        out = out.join(known, F.col(column) == F.col(f"_known_{column}"), "left")
+        out = join_on_counted_side(out, known, F.col(column) == F.col(f"_known_{column}"), "left", known.count())
     reasons = [
         F.when(F.col(f"_known_{column}").isNull(), F.lit(column)) for column in REFERENCES
     ] + [
