@@ -21,8 +21,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 def previous_fact(spark: SparkSession, source_dir: str, m: Models) -> DataFrame:
     """The fact as the previous run stored it: built over the warehouse copy of the sales."""
     earlier = Models(source(spark, source_dir), raw_overrides={"vendas": m.source.read(LOADED_SALES)})
-    for name in ("dim_veiculos", "dim_concessionarias", "dim_vendedores", "dim_clientes"):
-        earlier._built[name] = m.dim(name)
+    earlier.use_dimensions(m, ["dim_veiculos", "dim_concessionarias", "dim_vendedores", "dim_clientes"])
     return m.store.write(earlier.full_fact(), "fct_vendas_anterior")
 
 

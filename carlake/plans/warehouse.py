@@ -55,15 +55,25 @@ class Models:
             self._keep(name, build(self.stg(stg_name)), store=True)
         return self._built[name]
 
+    def use_dimensions(self, other: Models, names=None) -> None:
+        """Take dimensions already built by another graph (for example a stored set)."""
+        for name in names or dimensions.DIMENSIONS:
+            self._built[name] = other.dim(name)
+
     def full_fact(self) -> DataFrame:
-        """The fact built in full from today's staged sales (never stored by itself)."""
-        return facts.fct_vendas(
-            self.stg("stg_vendas"),
-            self.dim("dim_veiculos"),
-            self.dim("dim_concessionarias"),
-            self.dim("dim_vendedores"),
-            self.dim("dim_clientes"),
-        )
+        """The fact built in full from the staged sales (never stored by itself).
+
+        Built once per graph: the duplicate-key check behind it is an action.
+        """
+        if "_full_fact" not in self._built:
+            self._built["_full_fact"] = facts.fct_vendas(
+                self.stg("stg_vendas"),
+                self.dim("dim_veiculos"),
+                self.dim("dim_concessionarias"),
+                self.dim("dim_vendedores"),
+                self.dim("dim_clientes"),
+            )
+        return self._built["_full_fact"]
 
     def fact(self) -> DataFrame:
         if "fct_vendas" not in self._built:
