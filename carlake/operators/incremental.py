@@ -104,9 +104,14 @@ def delete_by_key(target: DataFrame, batch: DataFrame, key: str, batch_rows: int
     """Target rows whose key is not among the batch keys.
 
     The batch has been counted, so its keys are broadcast when few (the
-    target is then filtered in place, with no shuffle) and shuffled otherwise.
+    target is then filtered in place, with no shuffle) and shuffled otherwise,
+    de-duplicated first.
     """
     keys = batch.select(F.col(key).alias("_batch_key")).where(F.col("_batch_key").isNotNull())
+    if batch_rows > limit:
+        # Shuffled: collapse repeated keys map-side first, so copies of one key
+        # do not pile up in one task.
+        keys = keys.distinct()
     return join_on_counted_side(target, keys, F.col(key) == F.col("_batch_key"), "left_anti", batch_rows, limit)
 
 

@@ -54,7 +54,12 @@ def seller_rank_in_dealership(fact, dim_vendedores, dim_concessionarias) -> Data
 
 
 def top_vehicles_by_state(fact, dim_concessionarias, dim_cidades, dim_estados, dim_veiculos, top: int = 5) -> DataFrame:
-    """The ``top`` highest-revenue vehicles per state; ties at the cut all stay."""
+    """The ``top`` highest-revenue vehicles per state; ties at the cut all stay.
+
+    The rank filter lets Spark limit each state's rows inside every task
+    before the shuffle (a partial window group limit), so a state's window
+    sees a few rows per task, however many vehicles it sells.
+    """
     parts = fact.groupBy("concessionaria_id", "veiculo_id").agg(F.sum("valor_venda").alias("_s"))
     joined = (
         parts.join(geography(dim_concessionarias, dim_cidades, dim_estados).select("concessionaria_id", "estado_id"),

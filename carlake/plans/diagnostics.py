@@ -112,7 +112,7 @@ def source_deletes_not_propagated(vendas: DataFrame, copy: DataFrame, key: str =
     """Keys kept in the warehouse copy that the source no longer has."""
     return (
         copy.groupBy(key).agg(F.count(F.lit(1)).alias("linhas_na_copia"))
-        .join(vendas.select(key), key, "left_anti")
+        .join(vendas.select(key).distinct(), key, "left_anti")
     )
 
 
