@@ -105,13 +105,20 @@ def distinct_differences(left: DataFrame, right: DataFrame, key: str) -> DataFra
     )
 
 
-def daily_run(spark: SparkSession, source, targets: dict[str, DataFrame | None], store: Warehouse,
-              previous_fact: DataFrame | None, report_only: bool = True) -> list[tuple[str, int]]:
+def daily_run(spark: SparkSession, source, store: Warehouse, targets: dict[str, DataFrame | None] | None = None,
+              previous_fact: DataFrame | None = None, report_only: bool = True) -> list[tuple[str, int]]:
     """The whole daily run: load the seven tables, then refresh with the fact merged.
 
-    Returns one (step, rows) pair per step: ``carga_<table>`` with the rows
-    extracted, then each model with its row count.
+    By default the load targets are the raw copies the warehouse holds and the
+    stored fact is its current ``fct_vendas``, so calling this once a day on
+    the same warehouse is the daily cycle (the first day loads and builds in
+    full). Returns one (step, rows) pair per step: ``carga_<table>`` with the
+    rows extracted, then each model with its row count.
     """
+    if targets is None:
+        targets = {name: store.read(name) if store.exists(name) else None for name in SOURCE_TABLES}
+    if previous_fact is None and store.exists("fct_vendas"):
+        previous_fact = store.read("fct_vendas")
     results = load_all_tables(spark, source, SOURCE_TABLES, targets, store)
     m = Models(source, store, stored=True, raw_overrides={r.table: r.data for r in results})
     refreshed = refresh_warehouse(spark, m, report_only=report_only, stored_fact=previous_fact)

@@ -196,3 +196,19 @@ def test_sale_leaving_the_null_month_empties_it(spark):
     out = partitioned.merge_month_partitioned(spark, today.full_fact(), path, store)
     assert "mes_particao=__HIVE_DEFAULT_PARTITION__" not in os.listdir(path)
     assert sorted(r["venda_id"] for r in out.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_two_daily_runs_on_one_warehouse(spark):
+    from carlake.plans.refresh import daily_run
+
+    store = run_warehouse(spark, "golden_daily")
+    day1 = golden.write_tables(spark, golden.DAY1_SALES)
+    first = dict(daily_run(spark, ParquetSource(spark, day1), store))
+    assert first["carga_vendas"] == 5 and first["fct_vendas"] == 5 and len(first) == 26
+    day2 = golden.write_tables(spark, golden.DAY2_SALES)
+    second = dict(daily_run(spark, ParquetSource(spark, day2), store))
+    assert second["carga_vendas"] == 4 and second["stg_vendas"] == 7
+    fact = store.read("fct_vendas")
+    assert sorted(r["venda_id"] for r in fact.collect()) == [1, 2, 3, 4, 5, 7]
+    third = dict(daily_run(spark, ParquetSource(spark, day2), store))
+    assert third["carga_vendas"] == 1 and third["fct_vendas"] == 6
