@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
     python -m carlake <job> <source_dir> [--output PATH] [--show N] [--master local[*]]
+    python -m carlake daily_run <source_dir> --warehouse <root>
 
 ``<job>`` is any job in ``carlake.jobs`` (``python -m carlake --list`` prints
 them). The result is written as Parquet to ``--output`` or its first rows are
-printed. Stored tables go under ``spark.checkpoint.dir``; pass
+printed. ``daily_run`` loads the raw tables into the warehouse at
+``--warehouse`` and refreshes its models incrementally; run it once a day. Stored tables go under ``spark.checkpoint.dir``; pass
 ``--conf spark.checkpoint.dir=<shared folder>`` on a cluster.
 """
 
@@ -38,12 +40,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--conf", action="append", default=[], help="key=value Spark setting")
+    parser.add_argument("--warehouse", help="warehouse root for daily_run")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(jobs)))
+        print("\n".join(sorted(jobs) + ["daily_run"]))
         return 0
+    if args.job == "daily_run":
+        return _daily(args)
     if args.job not in jobs or not args.source_dir:
         parser.error(f"unknown job {args.job!r} or missing source_dir; see --list")
     from carlake.session import build_session
@@ -59,5 +64,20 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _daily(args) -> int:
+    from carlake.plans.refresh import daily_run
+    from carlake.session import build_session
+    from carlake.sources.store import Warehouse
+    from carlake.sources.tables import ParquetSource
+
+    if not args.source_dir or not args.warehouse:
+        raise SystemExit("daily_run needs <source_dir> and --warehouse")
+    spark = build_session(master=args.master, extra=dict(item.split("=", 1) for item in args.conf))
+    for step, rows in daily_run(spark, ParquetSource(spark, args.source_dir), Warehouse(spark, args.warehouse)):
+        print(f"{step}\t{rows}")
+    spark.stop()
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())
