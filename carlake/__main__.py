@@ -6,7 +6,8 @@
 ``<job>`` is any job in ``carlake.jobs`` (``python -m carlake --list`` prints
 them). The result is written as Parquet to ``--output`` or its first rows are
 printed. ``daily_run`` loads the raw tables into the warehouse at
-``--warehouse`` and refreshes its models incrementally; run it once a day. Stored tables go under ``spark.checkpoint.dir``; pass
+``--warehouse`` and refreshes its models incrementally; run it once a day.
+Other stored tables go under ``spark.checkpoint.dir``; pass
 ``--conf spark.checkpoint.dir=<shared folder>`` on a cluster.
 """
 
