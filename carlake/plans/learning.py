@@ -231,9 +231,10 @@ def sale_anomaly_scores(fact: DataFrame, dim_veiculos: DataFrame, dim_vendedores
       in units of the vehicle's median absolute deviation;
     - timing: distance of the entry delay (days from sale to entry) from the
       overall median, in median absolute deviations;
-    - seller-dealership pattern: how rare it is for the seller to sell at
-      this dealership (1 minus the pair's share of the seller's sales), when
-      it is not the seller's current dealership.
+    - seller-dealership pattern: when the sale is not at the seller's current
+      dealership, how rare that pair is for the seller, as minus the log of
+      the pair's share of the seller's sales (a one-in-a-hundred pair scores
+      about 4.6, a habitual one near 0).
 
     ``score`` is the Euclidean norm of the three. Medians come from quantile
     sketches, aggregated per vehicle and per seller.
@@ -265,7 +266,7 @@ def sale_anomaly_scores(fact: DataFrame, dim_veiculos: DataFrame, dim_vendedores
     z_amount = F.when(F.col("valor_venda") <= 0, F.lit(10.0)).otherwise(z_amount)
     z_delay = F.coalesce(F.abs(F.col("_delay") - F.col("_m_d")) / F.greatest(F.col("_mad_d"), F.lit(1e-6)), F.lit(0.0))
     away = F.col("_home").isNotNull() & F.col("concessionaria_id").isNotNull() & (F.col("_home") != F.col("concessionaria_id"))
-    rarity = F.when(away, 1.0 - F.col("_pair").cast("double") / F.col("_seller")).otherwise(F.lit(0.0))
+    rarity = F.when(away, -F.log(F.col("_pair").cast("double") / F.col("_seller"))).otherwise(F.lit(0.0))
     out = scored.select("venda_id", z_amount.alias("desvio_valor"), z_delay.alias("desvio_atraso"),
                         F.coalesce(rarity, F.lit(0.0)).alias("raridade_vendedor"))
     score = F.sqrt(F.col("desvio_valor") ** 2 + F.col("desvio_atraso") ** 2 + F.col("raridade_vendedor") ** 2)

@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from carlake.jobs import analytics, learned
 from carlake.plans import analytics as analytics_plans
@@ -162,3 +163,33 @@ def test_forecast_beats_the_twelve_month_mean_on_a_held_out_quarter(spark, sf01)
         F.avg(F.abs(F.col("faturamento_previsto") - F.col("real"))).alias("model"),
         F.avg(F.abs(F.col("media") - F.col("real"))).alias("naive")).first()
     assert r["model"] < r["naive"]
+
+
+def test_anomaly_scores_put_planted_anomalies_first(spark):
+    import datetime as dt
+    import random
+
+    from carlake.plans.warehouse import Models
+    from carlake.sources.tables import ParquetSource
+    from tests import golden
+
+    # Made-up ordinary sales (paid about 96% of list price, entered within hours, at the
+    # seller's own dealership), plus three planted anomalies.
+    rng = random.Random(3)
+    rows = []
+    for i in range(1, 301):
+        vehicle = rng.choice([1, 2])
+        price = 100000.005 if vehicle == 1 else 80000
+        seller = rng.choice([1, 2])
+        sold = dt.datetime(2024, 1, 1) + dt.timedelta(days=rng.randint(0, 300), hours=rng.randint(0, 12))
+        paid = f"{price * rng.uniform(0.93, 0.99):.3f}"
+        rows.append(golden.sale(i, vehicle, seller, seller, 1, paid, sold, sold + dt.timedelta(hours=rng.randint(1, 8))))
+    sold = dt.datetime(2024, 6, 1)
+    rows.append(golden.sale(901, 2, 2, 2, 2, "800000.000", sold, sold + dt.timedelta(hours=3)))
+    rows.append(golden.sale(902, 2, 2, 2, 2, "77000.000", sold, sold + dt.timedelta(days=300)))
+    rows.append(golden.sale(903, 2, 1, 2, 2, "77000.000", sold, sold + dt.timedelta(hours=3)))
+    folder = golden.write_tables(spark, rows)
+    m = Models(ParquetSource(spark, folder))
+    scores = learning.sale_anomaly_scores(m.full_fact(), m.dim("dim_veiculos"), m.dim("dim_vendedores"))
+    ranked = [r["venda_id"] for r in scores.orderBy(F.col("score").desc()).collect()]
+    assert set(ranked[:3]) == {901, 902, 903}
