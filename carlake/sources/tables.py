@@ -88,6 +88,11 @@ class JdbcSource:
     properties: dict[str, str] = field(default_factory=dict)
     keys: dict[str, str] = field(default_factory=lambda: dict(SOURCE_TABLES))
     num_partitions: int = 64
+    # Optional key boundaries per table. Equal-width ranges between the
+    # smallest and largest key leave partitions empty or overloaded when keys
+    # come in far-apart blocks; with boundaries b0 < b1 < ... each partition
+    # reads one interval [b_i, b_i+1), plus one for keys outside them and NULLs.
+    boundaries: dict[str, list[int]] = field(default_factory=dict)
 
     def _reader(self):
         reader = self.spark.read.format("jdbc").option("url", self.url).option("preferTimestampNTZ", "true")
@@ -95,8 +100,23 @@ class JdbcSource:
             reader = reader.option(key, value)
         return reader
 
+    def _read_by_boundaries(self, table: str, key: str, bounds: list[int]) -> DataFrame:
+        edges = sorted(bounds)
+        predicates = [f"{key} >= {lo} AND {key} < {hi}" for lo, hi in zip(edges, edges[1:])]
+        predicates.append(f"{key} < {edges[0]} OR {key} >= {edges[-1]} OR {key} IS NULL")
+        props = {k: str(v) for k, v in self.properties.items()}
+        props["preferTimestampNTZ"] = "true"
+        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=props)
+
     def read(self, table: str) -> DataFrame:
         key = self.keys.get(table)
+        if key is not None and len(self.boundaries.get(table, [])) >= 2:
+            try:
+                return _require_columns(self._read_by_boundaries(table, key, self.boundaries[table]), table)
+            except MissingSourceTable:
+                raise
+            except Exception as exc:  # JDBC drivers report a missing table as a generic SQL error
+                raise MissingSourceTable(table, str(exc).splitlines()[0]) from exc
         try:
             if key is None:
                 return _require_columns(self._reader().option("dbtable", table).load(), table)

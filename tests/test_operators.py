@@ -56,3 +56,12 @@ def test_jdbc_source_names_the_table_it_could_not_read(spark):
     source = JdbcSource(spark, "jdbc:carlake-none://nowhere/db")
     with pytest.raises(MissingSourceTable, match="'vendas'"):
         source.read("vendas")
+
+
+def test_jdbc_source_with_key_boundaries_names_the_table(spark):
+    from carlake.sources.tables import JdbcSource, MissingSourceTable
+
+    # Same unusable URL: the boundary-split read must fail the same way, naming the table.
+    source = JdbcSource(spark, "jdbc:carlake-none://nowhere/db", boundaries={"vendas": [1, 1000, 5000000]})
+    with pytest.raises(MissingSourceTable, match="'vendas'"):
+        source.read("vendas")
