@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -184,15 +184,35 @@ def start_dedup(stream: DataFrame, key: str, path: str, checkpoint: str, availab
 
 # Daily revenue with a lateness cut-off ---------------------------------------------
 
+_EPOCH = "1970-01-01 00:00:00"
+_DAY_MICROS = 86_400_000_000
+
+
+def zone_free_event_time(col: str) -> Column:
+    """An event-time instant for a zone-less timestamp, independent of the session zone.
+
+    Watermarks need an instant; casting a zone-less value would shift it by
+    the session's zone, so the instant is built from the value's own
+    microseconds since 1970-01-01 (read as UTC). Day windows then fall on the
+    value's calendar days whatever the session zone.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(col))
+    return F.timestamp_micros(micros)
+
+
+def day_of_window(start: Column) -> Column:
+    """The calendar day a one-day window built on ``zone_free_event_time`` covers."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(start) / _DAY_MICROS).cast("int"))
+
+
 def daily_revenue_with_cutoff(stream: DataFrame, lateness: str = "7 days") -> DataFrame:
     """Daily revenue per dealership by sale time; a sale more than ``lateness`` behind
     the latest sale time seen so far is dropped, and its day's state is released."""
-    event_time = F.col("data_venda").cast("timestamp")
-    timed = stream.where(F.col("data_venda").isNotNull()).withColumn("_event", event_time)
+    timed = stream.where(F.col("data_venda").isNotNull()).withColumn("_event", zone_free_event_time("data_venda"))
     return (
         timed.withWatermark("_event", lateness)
         .groupBy("id_concessionarias", F.window("_event", "1 day").alias("_dia"))
         .agg(F.count(F.lit(1)).alias("quantidade_vendas"), F.sum(money("valor_pago")).alias("_s"), F.count(money("valor_pago")).alias("_c"))
-        .select("id_concessionarias", F.col("_dia.start").cast("date").alias("dia"), "quantidade_vendas", "_s", "_c")
+        .select("id_concessionarias", day_of_window(F.col("_dia.start")).alias("dia"), "quantidade_vendas", "_s", "_c")
     )
 

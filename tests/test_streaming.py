@@ -124,3 +124,16 @@ def test_compaction_keeps_the_result_and_later_batches(spark, split_source):
     result = streams.stream_upsert_vendas(spark, source_dir, paths)
     assert_matches(result, JOBS["stream_upsert_vendas"], odd)
     assert len(log._live_paths()) < len(log.committed()) + 1
+
+
+def test_daily_revenue_does_not_depend_on_the_session_zone(spark, sf001):
+    utc = {(r[0], str(r[1])): (r[2], r[3]) for r in streams.stream_daily_revenue_late_cutoff(spark, sf001).collect()}
+    local = spark.newSession()
+    local.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    other = {(r[0], str(r[1])): (r[2], r[3]) for r in streams.stream_daily_revenue_late_cutoff(local, sf001).collect()}
+    assert utc == other and len(utc) > 0
+    from tests.oracle import duck
+
+    _, days = duck("SELECT count(DISTINCT (id_concessionarias, CAST(data_venda AS DATE))) FROM vendas "
+                   "WHERE data_venda IS NOT NULL", sf001)
+    assert len(utc) <= days[0][0]
