@@ -18,6 +18,10 @@ from carlake.streaming import sales
 from carlake.streaming.batchlog import BatchLog
 
 
+# Epoch folders a stream's output may accumulate before a run folds them into a snapshot.
+COMPACT_AFTER_EPOCHS = 32
+
+
 def _paths(spark: SparkSession, label: str) -> sales.StreamPaths:
     return sales.StreamPaths(new_run_folder(spark, label))
 
@@ -28,8 +32,11 @@ def stream_upsert_vendas(spark: SparkSession, source_dir: str, paths: sales.Stre
     paths = paths or _paths(spark, "stream_upsert_vendas")
     log = BatchLog(spark, paths.output("chegadas"))
     stream = src.stream("vendas")
+    initial = src.read(LOADED_SALES)
     sales.start_upsert(stream, log, "id_vendas", paths.checkpoint)
-    return sales.upserted_table(src.read(LOADED_SALES), log, "id_vendas", stream.columns)
+    if log.pending_epochs() > COMPACT_AFTER_EPOCHS:
+        sales.compact_arrivals(initial, log, "id_vendas")
+    return sales.upserted_table(initial, log, "id_vendas", stream.columns)
 
 
 def _running(spark, source_dir, label, keys, finish_keys, paths=None, with_mean=True):
@@ -38,6 +45,8 @@ def _running(spark, source_dir, label, keys, finish_keys, paths=None, with_mean=
     log = BatchLog(spark, paths.output("grupos"))
     aggregated = sales.sales_measures(src.stream("vendas"), keys)
     sales.start_running_aggregate(aggregated, log, paths.checkpoint)
+    if log.pending_epochs() > COMPACT_AFTER_EPOCHS:
+        log.compact(aggregated.schema, finish_keys)
     return sales.finish_measures(sales.running_result(log, aggregated.schema, finish_keys), with_mean=with_mean)
 
 
@@ -81,6 +90,8 @@ def stream_daily_revenue_late_cutoff(spark: SparkSession, source_dir: str,
     log = BatchLog(spark, paths.output("dias"))
     aggregated = sales.daily_revenue_with_cutoff(src.stream("vendas"))
     sales.start_running_aggregate(aggregated, log, paths.checkpoint)
+    if log.pending_epochs() > COMPACT_AFTER_EPOCHS:
+        log.compact(aggregated.schema, ["id_concessionarias", "dia"])
     latest = sales.running_result(log, aggregated.schema, ["id_concessionarias", "dia"])
     return sales.finish_measures(latest, with_mean=False)
 

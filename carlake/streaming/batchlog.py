@@ -50,6 +50,10 @@ class BatchLog:
         paths = [f"{self.root}/{snapshots[-1][1]}"] if snapshots else []
         return paths + [f"{self.root}/{d}" for e, d in self._committed(PREFIX) if e > covered]
 
+    def pending_epochs(self) -> int:
+        """Committed epochs not yet folded into a snapshot."""
+        return len(self._live_paths()) - (1 if self._committed(SNAPSHOT) else 0)
+
     def has_epoch(self, epoch_id: int) -> bool:
         tag = f"{PREFIX}{epoch_id:012d}-"
         return any(d.startswith(tag) for d in self.committed())

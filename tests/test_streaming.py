@@ -123,7 +123,7 @@ def test_compaction_keeps_the_result_and_later_batches(spark, split_source):
     _arrive(source_dir, staging, parts[3:])
     result = streams.stream_upsert_vendas(spark, source_dir, paths)
     assert_matches(result, JOBS["stream_upsert_vendas"], odd)
-    assert len(log._live_paths()) < len(log.committed()) + 1
+    assert log.pending_epochs() < len(log.committed())
 
 
 def test_daily_revenue_does_not_depend_on_the_session_zone(spark, sf001):
@@ -137,3 +137,21 @@ def test_daily_revenue_does_not_depend_on_the_session_zone(spark, sf001):
     _, days = duck("SELECT count(DISTINCT (id_concessionarias, CAST(data_venda AS DATE))) FROM vendas "
                    "WHERE data_venda IS NOT NULL", sf001)
     assert len(utc) <= days[0][0]
+
+
+def test_runs_fold_many_epochs_into_a_snapshot(spark, split_source, monkeypatch):
+    folder, staging, odd = split_source
+    parts = sorted(f for f in os.listdir(staging) if f.endswith(".parquet"))
+    run_folder = tempfile.mkdtemp(prefix="carlake-autocompact-", dir=folder)
+    source_dir = f"{run_folder}/src"
+    os.makedirs(source_dir)
+    for entry in os.listdir(folder):
+        if entry.endswith(".parquet"):
+            os.symlink(f"{folder}/{entry}", f"{source_dir}/{entry}")
+    paths = StreamPaths(f"{run_folder}/job")
+    monkeypatch.setattr(streams, "COMPACT_AFTER_EPOCHS", 1)
+    for i in range(len(parts)):
+        _arrive(source_dir, staging, parts[i:i + 1])
+        result = streams.stream_monthly_revenue(spark, source_dir, paths)
+    assert_matches(result, JOBS["stream_monthly_revenue"], odd)
+    assert any(d.startswith("snapshot=") for d in os.listdir(paths.output("grupos")))
