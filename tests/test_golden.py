@@ -212,3 +212,15 @@ def test_two_daily_runs_on_one_warehouse(spark):
     assert sorted(r["venda_id"] for r in fact.collect()) == [1, 2, 3, 4, 5, 7]
     third = dict(daily_run(spark, ParquetSource(spark, day2), store))
     assert third["carga_vendas"] == 1 and third["fct_vendas"] == 6
+
+
+def test_partitioned_merge_twice_changes_nothing(spark, day2):
+    src = ParquetSource(spark, day2)
+    store = run_warehouse(spark, "golden_months_twice")
+    path = f"{store.root}/fct_mes"
+    earlier = Models(src, raw_overrides={"vendas": src.read("vendas_carregadas")})
+    partitioned.write_partitioned(earlier.full_fact(), path)
+    today = Models(src).full_fact()
+    first = sorted(map(tuple, partitioned.merge_month_partitioned(spark, today, path, store).collect()))
+    second = sorted(map(tuple, partitioned.merge_month_partitioned(spark, today, path, store).collect()))
+    assert first == second and len(first) == 6
