@@ -1,10 +1,10 @@
 """Declared data-quality checks: not-null, unique and relationships.
 
 A check passes when it finds nothing. Each kind is evaluated for all its
-checks in one job: the checked columns of every model are tagged with their
-check and unioned, so a report over 14 models costs three aggregations, not
-56 separate scans. Failing rows are returned as DataFrames and never
-collected.
+checks in one plan: every model is scanned once per kind, its checked
+columns are tagged with their check and unioned, so a report over 14 models
+costs three aggregations, not 56 separate ones. Failing rows are returned as
+DataFrames and never collected.
 """
 
 from __future__ import annotations
