@@ -153,7 +153,8 @@ def revenue_forecast(monthly: DataFrame, horizon: int = 3) -> DataFrame:
     recent = network.withColumn("_back", back)
     growth = recent.select(
         F.coalesce(
-            F.sum(F.when(F.col("_back") < 12, F.col("_net"))) / F.sum(F.when((F.col("_back") >= 12) & (F.col("_back") < 24), F.col("_net"))),
+            F.sum(F.when(F.col("_back") < 12, F.col("_net")))
+            / F.sum(F.when((F.col("_back") >= 12) & (F.col("_back") < 24), F.col("_net"))),
             F.lit(1.0),
         )
     ).scalar()

@@ -148,8 +148,9 @@ def with_reasons(stream: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """
     out = stream
     for column, key in REFERENCES.items():
-        known = parents[column].select(F.col(key).alias(f"_known_{column}")).where(F.col(f"_known_{column}").isNotNull()).distinct()
-        out = join_on_counted_side(out, known, F.col(column) == F.col(f"_known_{column}"), "left", known.count())
+        flag = f"_known_{column}"
+        known = parents[column].select(F.col(key).alias(flag)).where(F.col(flag).isNotNull()).distinct()
+        out = join_on_counted_side(out, known, F.col(column) == F.col(flag), "left", known.count())
     reasons = [
         F.when(F.col(f"_known_{column}").isNull(), F.lit(column)) for column in REFERENCES
     ] + [
@@ -212,7 +213,8 @@ def daily_revenue_with_cutoff(stream: DataFrame, lateness: str = "7 days") -> Da
     return (
         timed.withWatermark("_event", lateness)
         .groupBy("id_concessionarias", F.window("_event", "1 day").alias("_dia"))
-        .agg(F.count(F.lit(1)).alias("quantidade_vendas"), F.sum(money("valor_pago")).alias("_s"), F.count(money("valor_pago")).alias("_c"))
+        .agg(F.count(F.lit(1)).alias("quantidade_vendas"), F.sum(money("valor_pago")).alias("_s"),
+             F.count(money("valor_pago")).alias("_c"))
         .select("id_concessionarias", day_of_window(F.col("_dia.start")).alias("dia"), "quantidade_vendas", "_s", "_c")
     )
 
