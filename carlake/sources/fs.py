@@ -31,3 +31,16 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def dirs_with(spark: SparkSession, path: str, pattern: str, marker: str) -> list[str]:
+    """Names of the sub-folders of ``path`` matching ``pattern`` that contain ``marker``.
+
+    One glob call instead of one existence check per folder, which matters on
+    object stores where each check is a request.
+    """
+    fs, jpath = _fs_and_path(spark, f"{path}/{pattern}/{marker}")
+    found = fs.globStatus(jpath)
+    if found is None:
+        return []
+    return sorted(st.getPath().getParent().getName() for st in found)

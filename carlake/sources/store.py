@@ -42,11 +42,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def committed_versions(self, name: str) -> list[str]:
-        base = self.table_path(name)
-        return [
-            d for d in fs.child_dirs(self.spark, base)
-            if d.startswith(VERSION_PREFIX) and fs.exists(self.spark, f"{base}/{d}/{COMMIT_MARKER}")
-        ]
+        return fs.dirs_with(self.spark, self.table_path(name), f"{VERSION_PREFIX}*", COMMIT_MARKER)
 
     def current_path(self, name: str) -> str | None:
         versions = self.committed_versions(name)

@@ -34,11 +34,8 @@ class BatchLog:
 
     def _committed(self, prefix: str) -> list[tuple[int, str]]:
         """(epoch, folder) of committed folders with ``prefix``, oldest first."""
-        out = []
-        for d in fs.child_dirs(self.spark, self.root):
-            if d.startswith(prefix) and fs.exists(self.spark, f"{self.root}/{d}/_SUCCESS"):
-                out.append((int(d[len(prefix):].split("-")[0]), d))
-        return sorted(out)
+        found = fs.dirs_with(self.spark, self.root, f"{prefix}*", "_SUCCESS")
+        return sorted((int(d[len(prefix):].split("-")[0]), d) for d in found)
 
     def committed(self) -> list[str]:
         return [d for _, d in self._committed(PREFIX)]
