@@ -20,14 +20,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def child_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path``; empty if it does not exist."""
-    fs, jpath = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
