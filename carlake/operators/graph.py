@@ -1,14 +1,16 @@
-"""Connected components of records that share keys, without building pairs.
-
-Records are linked when they share any key. Instead of emitting every pair
-inside a key group (quadratic in the group's size), each round takes the
-smallest label per key and then the smallest label per record, over the
-(record, key) memberships. Labels only decrease, and after as many rounds as
-the component graph is wide every record carries its component's smallest
-id. Both steps are aggregations that combine map-side, so a key shared by a
-third of all records costs one partial aggregate per task, not a hot task.
-Each round's labels are checkpointed to the shared folder, so the lineage
-stays short and a lost executor recomputes one round at most.
+"""Connected components of records, linked pair by pair or by shared keys.
+
+Records are never paired up inside a group: a key links each of its records to
+the smallest one. Components then form by turning every neighbourhood into a
+star around its smallest record, first over all neighbours and then over the
+smaller ones, until only stars are left. Each pass roughly squares the
+distance that a label travels, so long chains settle in a number of passes
+that grows with the logarithm of their length, and there is no limit on it.
+
+Neighbourhood minima combine map-side, so a key or a record with a third of
+all links costs one partial aggregate per task. Every pass ends in a
+checkpoint in the shared folder: the lineage stays short, and a lost executor
+costs one pass at most.
 """
 
 from __future__ import annotations
@@ -19,23 +21,52 @@ from pyspark.sql import functions as F
 from carlake.session import shared_folder
 
 
-def components_by_shared_keys(memberships: DataFrame, node: str = "node", key: str = "key",
-                              max_rounds: int = 100) -> DataFrame:
-    """(node, component) for every node in ``memberships``; component is the smallest node id."""
-    shared_folder(memberships.sparkSession)
-    links = memberships.select(F.col(node).alias("_node"), F.col(key).alias("_key")).distinct().checkpoint()
-    labels = links.select("_node").distinct().withColumn("_label", F.col("_node")).checkpoint()
-    for _ in range(max_rounds):
-        per_key = links.join(labels, "_node").groupBy("_key").agg(F.min("_label").alias("_key_label"))
-        proposed = links.join(per_key, "_key").groupBy("_node").agg(F.min("_key_label").alias("_new"))
-        updated = labels.join(proposed, "_node", "left").select(
-            "_node", F.least(F.col("_label"), F.coalesce(F.col("_new"), F.col("_label"))).alias("_label"),
-            (F.col("_new") < F.col("_label")).alias("_moved"),
-        ).checkpoint()
-        moved = updated.where(F.col("_moved")).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.select(F.col("_node").alias(node), F.col("_label").alias("component"))
+def connected_components(links: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
+    """(node, component) for every node with a link to another; component is the smallest node in reach.
+
+    Links with a null end and links of a node to itself are left out.
+    """
+    shared_folder(links.sparkSession)
+    stars = (
+        links.where(F.col(left) != F.col(right))
+        .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("hub"))
+        .distinct().checkpoint()
+    )
+    before = None
+    while True:
+        state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "hub"))).first()
+        if state == before:
+            return stars.withColumnRenamed("hub", "component").unionByName(
+                stars.select(F.col("hub").alias("node"), F.col("hub").alias("component")).distinct())
+        before = state
+        stars = _small_stars(_large_stars(stars)).checkpoint()
+
+
+def _large_stars(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest record among the node and its neighbours."""
+    both = links.unionByName(links.select(F.col("hub").alias("node"), F.col("node").alias("hub")))
+    lowest = both.groupBy("node").agg(F.min("hub").alias("lowest"))
+    return both.join(lowest, "node").where(F.col("hub") > F.col("node")).select(
+        F.col("hub").alias("node"), F.least("node", "lowest").alias("hub")).distinct()
+
+
+def _small_stars(links: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    lowest = links.groupBy("node").agg(F.min("hub").alias("lowest"))
+    smaller = links.join(lowest, "node").where(F.col("hub") != F.col("lowest")).select(
+        F.col("hub").alias("node"), F.col("lowest").alias("hub"))
+    return smaller.unionByName(lowest.withColumnRenamed("lowest", "hub")).distinct()
+
+
+def components_by_shared_keys(memberships: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
+    """(node, component) for every node in ``memberships``; component is the smallest node id.
+
+    Nodes that share any key belong together. A null key links nothing.
+    """
+    pairs = memberships.select(F.col(node).alias("_node"), F.col(key).alias("_key"))
+    lowest = pairs.where(F.col("_key").isNotNull()).groupBy("_key").agg(
+        F.min("_node").alias("_lowest"), F.max("_node").alias("_highest")).where(F.col("_lowest") < F.col("_highest"))
+    found = connected_components(pairs.join(lowest, "_key"), "_node", "_lowest")
+    nodes = pairs.select(F.col("_node").alias("node")).distinct()
+    return nodes.join(found, "node", "left").select(
+        F.col("node").alias(node), F.coalesce("component", "node").alias("component"))
