@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlake.llm import bpe, decontamination, fingerprints, language, overlap, quality, toxicity
+from carlake.llm import bpe, decontamination, fingerprints, language, overlap, pages, passages, pii, quality, toxicity
 from carlake.session import shared_folder
 
 
@@ -107,3 +107,31 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
                 fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
                 fingerprints.likeness(F.col("print"), F.col("next_print")).alias("near_next"))
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of what the rules find, and all spans."""
+    shared_folder(spark)
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(documents, pii.fit_span_model(documents))
+    names = F.array(*[F.lit(kind) for kind in pii.KINDS])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(order: int) -> Column:
+        return F.size(F.filter("rule_spans", lambda s: s["kind"] == order)).cast("long")
+
+    return found.select(
+        "doc_id", *[count(order).alias(f"n_{kind}") for order, kind in enumerate(pii.KINDS)],
+        F.sha2(listed(F.col("rule_spans")).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs that documents repeat, exactly or nearly, with the occurrence to keep."""
+    return passages.repeated_paragraphs(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))

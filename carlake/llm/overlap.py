@@ -23,6 +23,7 @@ separate components leave a task, never all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,7 @@ from carlake.operators.graph import connected_components
 from carlake.session import new_run_folder
 
 BLOCK = 4096
+HASHES = np.random.default_rng(17).integers(1, 1 << 62, 1024, dtype=np.uint64)
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 62, 64, dtype=np.uint64)
 
 
@@ -66,7 +68,9 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """
     keys = []
     for number, most_different in size_classes(len(shingles), percent) if len(shingles) else []:
-        parts = most_different + 2 if most_different else 1
+        # Some to spare: about one part in a hundred may be empty, more if sets may differ more.
+        spare = math.exp(percent / (1.5 * (percent - 100))) * 1.5 + 0.005
+        parts = most_different + 2 + math.ceil(spare * most_different) if most_different else 1
         for seed in _SEEDS:
             part = ((mix(shingles ^ seed) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
             sums = np.zeros(parts, np.uint64)
@@ -79,6 +83,21 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
+def bands_for(similarity: float, recall: float, rows: int) -> int:
+    """The fewest bands of ``rows`` hashes in which a pair at the threshold meets with the wanted probability."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
+
+
+def band_keys(shingles: np.ndarray, bands: int, rows: int = 5) -> np.ndarray:
+    """MinHash keys of a set, one per band; equal sets have equal keys."""
+    if not len(shingles):
+        return np.zeros(0, np.int64)
+    keys = np.arange(bands, dtype=np.uint64)
+    for row in range(rows):
+        keys = mix(keys * np.uint64(31) + np.array([mix(shingles ^ seed).min() for seed in HASHES[row * bands : (row + 1) * bands]]))
+    return keys.view(np.int64)
+
+
 def set_number(shingles: np.ndarray) -> int:
     """A 64-bit number that stands for a whole set."""
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64)]) + np.uint64(len(shingles))).view(np.int64)[0])
@@ -124,21 +143,56 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
+def candidate_groups(keyed: DataFrame, key: str) -> DataFrame:
+    """(node, component, blocks) for every node that shares a key with another.
+
+    Nodes that share keys, directly or through others, are in one component;
+    ``blocks`` says in how many blocks it is searched.
+    """
+    shared = keyed.groupBy(key).agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other")
+    groups = connected_components(keyed.join(shared.select(key, "hub"), key), "node", "hub")
+    wide = groups.groupBy("component").agg(F.count("*").alias("members"))
+    return groups.join(wide, "component").select("node", "component", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
+
+
+def links_in_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """(left, right): links that connect what links connect, for rows of (node, component, blocks, shingles)."""
+
+    def search(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("node")
+        nodes = group["node"].to_numpy()
+        found = spanning_links([np.asarray(s).view(np.uint64) for s in group["shingles"]], percent)
+        return pd.DataFrame({"left": [nodes[x] for x, _ in found], "right": [nodes[y] for _, y in found]}, dtype="int64")
+
+    own = F.pmod("node", "blocks").cast("int")
+    return (
+        sets.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"one": F.least("block", own), "two": F.greatest("block", own)})
+        .groupBy("component", "one", "two").applyInPandas(search, "left long, right long")
+    )
+
+
 def overlap_components(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = 3,
-                       percent: int = 90) -> DataFrame:
+                       percent: int = 90, recall: float | None = None) -> DataFrame:
     """(key, n_shingles, component_id) for every row of ``documents``.
 
     ``component_id`` is the smallest key reachable by links, the row's own
     included. A text without words has no shingles and links with nothing.
     Rows with the same text always link. A row without a key can link others
     but gives no component its name.
+
+    With ``recall``, candidates come from MinHash bands that bring a pair at the
+    threshold together with that probability. Below about 85 percent the parts
+    that yield exact keys hold only a shingle or two, so that a common phrase
+    would join most of a corpus into one candidate group; bands do not.
     """
+    bands = bands_for(percent / 100, recall, 5) if recall else 0
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(word_hashes(value), size) for value in batch["text"]]
             yield pd.DataFrame({"key": batch["key"].astype("Int64"), "n_shingles": [len(s) for s in sets],
-                                "node": [set_number(s) for s in sets], "keys": [part_keys(s, percent) for s in sets]})
+                                "node": [set_number(s) for s in sets], "keys": [band_keys(s, bands) if bands else part_keys(s, percent) for s in sets]})
 
     spark = documents.sparkSession
     folder = new_run_folder(spark, "overlap")
@@ -146,12 +200,7 @@ def overlap_components(documents: DataFrame, key: str = "doc_id", text: str = "t
     texts.mapInPandas(describe, "key long, n_shingles long, node long, keys array<long>").write.parquet(f"{folder}/sets")
     described = spark.read.parquet(f"{folder}/sets")
 
-    keyed = described.select("node", F.explode("keys").alias("part"))
-    shared = keyed.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other")
-    groups = connected_components(keyed.join(shared.select("part", "hub"), "part"), "node", "hub")
-
-    wide = groups.groupBy("component").agg(F.count("*").alias("members"))
-    members = groups.join(wide, "component").withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
+    members = candidate_groups(described.select("node", F.explode("keys").alias("part")), "part")
     readers = described.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("key"))
     wanted = members.join(readers, "node").select("key", "node", "component", "blocks")
 
@@ -161,21 +210,9 @@ def overlap_components(documents: DataFrame, key: str = "doc_id", text: str = "t
             same = [set_number(s.view(np.uint64)) == node for s, node in zip(batch["shingles"], batch["node"], strict=True)]
             yield batch.loc[same, ["node", "component", "blocks", "shingles"]]
 
-    def search(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("node")
-        nodes = group["node"].to_numpy()
-        found = spanning_links([np.asarray(s).view(np.uint64) for s in group["shingles"]], percent)
-        return pd.DataFrame({"left": [nodes[x] for x, _ in found], "right": [nodes[y] for _, y in found]}, dtype="int64")
-
-    own = F.pmod("node", "blocks").cast("int")
-    links = (
-        texts.join(wanted, texts["key"].eqNullSafe(wanted["key"])).select("text", "node", "component", "blocks")
+    sets = texts.join(wanted, texts["key"].eqNullSafe(wanted["key"])).select("text", "node", "component", "blocks") \
         .mapInPandas(reread, "node long, component long, blocks int, shingles array<long>")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"one": F.least("block", own), "two": F.greatest("block", own)})
-        .groupBy("component", "one", "two").applyInPandas(search, "left long, right long")
-    )
-    joined = connected_components(links).withColumnRenamed("component", "root")
+    joined = connected_components(links_in_groups(sets, percent)).withColumnRenamed("component", "root")
     rooted = readers.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = rooted.groupBy("root").agg(F.min("key").alias("component_id"))
     named = rooted.join(names, "root").select("node", "component_id")
