@@ -66,6 +66,11 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda f: F.concat_ws(":", f["position"].cast("string"), F.lower(F.hex(f["hash"])))), ",")
 
 
+def _range_of(place: Column, bounds: list[int]) -> Column:
+    """How many of the bounds a place has reached."""
+    return F.size(F.filter(F.array(*[F.lit(b).cast("long") for b in bounds]), lambda b: b <= place))
+
+
 def with_next(documents: DataFrame, key: str, columns: list[str], buckets: int) -> DataFrame:
     """The documents with ``next_<column>`` from the next row by ascending key; the first row follows the last.
 
@@ -74,14 +79,15 @@ def with_next(documents: DataFrame, key: str, columns: list[str], buckets: int)
     range is copied into the range before it, so no range needs another.
     """
     place = F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63) + 1))
-    shares = [k / buckets for k in range(buckets)]
-    first = documents.agg(F.min(place), F.percentile_approx(place, shares, 10_000)).first()
-    if first[0] is None:
+    rough = documents.agg(F.percentile_approx(place, [k / buckets for k in range(buckets)], 10_000)).first()[0] or []
+    # Percentiles of large keys are rounded; the first key that each range really has is not.
+    firsts = documents.groupBy(_range_of(place, rough)).agg(F.min(place)).collect()
+    if not firsts:
         return documents.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
-    bounds = F.array(*[F.lit(b).cast("long") for b in sorted({first[0], *first[1]})])
-    last = len({first[0], *first[1]})
-    dealt = documents.withColumn("_place", place).withColumn("_range", F.size(F.filter(bounds, lambda b: b <= F.col("_place"))))
-    guest = F.when(F.array_contains(bounds, F.col("_place")),
+    bounds = sorted(row[1] for row in firsts)
+    last = len(bounds)
+    dealt = documents.withColumn("_place", place).withColumn("_range", _range_of(F.col("_place"), bounds))
+    guest = F.when(F.col("_place").isin(bounds),
                    F.array(F.col("_range"), F.when(F.col("_range") == 1, last).otherwise(F.col("_range") - 1)))
     copies = dealt.select("*", F.posexplode(F.coalesce(guest, F.array("_range"))).alias("_guest", "_bucket"))
     order = Window.partitionBy("_bucket").orderBy("_guest", "_place", *columns)
