@@ -41,16 +41,21 @@ def year_of(col: Column | str) -> Column:
     return F.year(_c(col))
 
 
+# White space of any script, non-breaking spaces included.
+WHITE_SPACE = "(?U)\\s+"
+AROUND = "(?U)^\\s+|\\s+$"
+
+
 def normalize_spaces(col: Column | str) -> Column:
     """Lower-case, strip surrounding white space and collapse inner runs to one space."""
-    return F.regexp_replace(F.regexp_replace(F.lower(_c(col)), "^\\s+|\\s+$", ""), "\\s+", " ")
+    return F.regexp_replace(F.regexp_replace(F.lower(_c(col)), AROUND, ""), WHITE_SPACE, " ")
 
 
 def strip_spaces(col: Column | str) -> Column:
     """Remove leading and trailing U+0020 only; tabs and other white space stay."""
-    return F.regexp_replace(_c(col), "^ +| +$", "")
+    return F.trim(_c(col))
 
 
 def trim_upper(col: Column | str) -> Column:
     """Strip surrounding white space and upper-case (vehicle types)."""
-    return F.upper(F.regexp_replace(_c(col), "^\\s+|\\s+$", ""))
+    return F.upper(F.regexp_replace(_c(col), AROUND, ""))

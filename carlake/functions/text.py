@@ -32,7 +32,7 @@ def title_case(col: Column | str, delimiters: str = TITLE_CASE_DELIMITERS) -> Co
     and lower-casing the rest leaves delimiters untouched.
     """
     c = F.col(col) if isinstance(col, str) else col
-    pieces = F.split(c, "(?<=" + _regex_class(delimiters) + ")")
+    pieces = F.split(c, "(?U)(?<=" + _regex_class(delimiters) + ")")
     cased = F.transform(
         pieces,
         lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, _REST))),

@@ -16,6 +16,7 @@ one commits. Source deletes never reach the copy.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -171,18 +172,19 @@ def load_report(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
     return spark.createDataFrame([(r.table, r.extracted, r.rows) for r in results], LOAD_REPORT_SCHEMA)
 
 
-def load_all_tables(spark: SparkSession, source, tables: dict[str, str], targets: dict[str, DataFrame | None],
+def load_all_tables(spark: SparkSession, source, tables: dict[str, str], targets: dict[str, DataFrame | Callable[[], DataFrame] | None],
                     store: Warehouse, parallelism: int = 4, raise_on_error: bool = True):
     """Load each table independently, a few at a time; one failing does not stop the others.
 
     ``tables`` maps each source table to its key; ``targets`` gives each raw
-    copy (absent or None: empty). Returns the per-table results in the order
+    copy, or a function that reads it when its turn comes (absent or None: empty). Returns the per-table results in the order
     of ``tables``; when any failed, raises ``LoadErrors`` after the others
     finished (or returns them alongside when ``raise_on_error`` is False).
     """
 
     def one(name: str) -> LoadResult:
-        return load_incremental(source.read(name), targets.get(name), tables[name], store, name)
+        target = targets.get(name)
+        return load_incremental(source.read(name), target() if callable(target) else target, tables[name], store, name)
 
     results: dict[str, LoadResult] = {}
     errors: dict[str, BaseException] = {}

@@ -64,12 +64,10 @@ def repeat_for_duplicate_keys(
     for i, lk in enumerate(lookups):
         if not sizes.get(i):
             continue
-        copies = (
-            repeated.where(F.col("_lookup") == i)
-            .select(F.col("_key").alias("_dup_key"), F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
-        )
+        copies = repeated.where(F.col("_lookup") == i).select(F.col("_key").alias("_dup_key"), F.col("_n").cast("int").alias("_n"))
         joined = join_on_counted_side(
             out, copies, F.col(lk.column) == F.col("_dup_key"), "left", sizes[i], limit
         )
-        out = joined.drop("_dup_key", "_copy")
+        repeats = F.sequence(F.lit(1), F.coalesce("_n", F.lit(1)))
+        out = joined.withColumn("_copy", F.explode(repeats)).drop("_dup_key", "_n", "_copy")
     return out

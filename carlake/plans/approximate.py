@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 from carlake.functions import month_start, trim_upper
 
 
-def approx_distinct_customers_by_dealership_month(vendas: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per dealership and month of sale (NULLs form their own groups)."""
+def approx_distinct_customers_by_dealership_month(vendas: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimated distinct customers per dealership and month of sale (NULLs form their own groups).
+
+    A sketch holds the customers themselves until there are many, so the
+    usual group of a few sales stays small and exact; 2 ** ``log_size``
+    registers keep the error of large groups under 1 %.
+    """
     return vendas.groupBy("id_concessionarias", month_start("data_venda").alias("mes_venda")).agg(
-        F.approx_count_distinct("id_clientes", rsd).alias("clientes")
+        F.hll_sketch_estimate(F.hll_sketch_agg("id_clientes", log_size)).alias("clientes")
     )
 
 
@@ -50,8 +55,10 @@ def approx_frequent_vehicles(vendas: DataFrame, share: float = 0.01) -> DataFram
 def sample_sales_by_dealership(vendas: DataFrame, fraction: float = 0.01, seed: int = 20250101) -> DataFrame:
     """Each sale row kept independently with probability ``fraction``.
 
-    Independent Bernoulli draws give every dealership (NULL included) about
-    ``fraction`` of its rows without listing the dealerships first; a fixed
-    seed over the same files gives the same sample again.
+    Independent draws give every dealership (NULL included) about ``fraction``
+    of its rows without listing the dealerships first. Each draw is a hash of
+    the seed and the row's place in its Parquet file, so a fixed seed over the
+    same files gives the same sample again, however Spark splits them.
     """
-    return vendas.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return vendas.where(F.pmod(place, F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40))))

@@ -51,12 +51,12 @@ def _squared_distance(centre: list[float], features: list[str]) -> Column:
     return reduce(lambda a, b: a + b, [(F.col(f) - F.lit(centre[i])) ** 2 for i, f in enumerate(features)])
 
 
-def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7, max_refinements: int = 100) -> DataFrame:
+def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7, tolerance: float = 1e-9) -> DataFrame:
     """Segments 0..k-1 minimising the within-segment sum of squares.
 
     MLlib's k-means|| finds the centres; Lloyd steps then continue (centres
     broadcast as literals, means by a k-row aggregate) until the means of the
-    assignment are the centres themselves, so every customer ends nearest to
+    assignment are the centres themselves, to within ``tolerance``, so every customer ends nearest to
     its own segment's mean. A segment left empty is re-seeded with the
     customer farthest from its own centre, so none stays empty while there
     are at least k distinct customers. ``features`` should be stored or
@@ -67,7 +67,7 @@ def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7, max_refineme
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     while len(centres) < k:
         centres.append(list(centres[-1]))
-    for _ in range(max_refinements):
+    while True:
         assigned = features.withColumn("segmento", _nearest(centres, RFM_FEATURES))
         stats = assigned.groupBy("segmento").agg(*[F.avg(f).alias(f) for f in RFM_FEATURES]).collect()
         means = {r["segmento"]: [r[f] for f in RFM_FEATURES] for r in stats}
@@ -86,21 +86,21 @@ def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7, max_refineme
         updated = [means[j] for j in range(k)]
         shift = max(abs(a - b) for c, u in zip(centres, updated) for a, b in zip(c, u))
         centres = updated
-        if shift == 0.0:
+        if shift <= tolerance:
             break
     return features.select("cliente_id", _nearest(centres, RFM_FEATURES).cast("int").alias("segmento"))
 
 
 # -- Amount paid --------------------------------------------------------------
 
-def sale_amount_model(fact: DataFrame, dim_veiculos: DataFrame, min_rows: int = 30, accuracy: int = 10_000) -> DataFrame:
+def sale_amount_model(fact: DataFrame, dim_veiculos: DataFrame, prior_sales: float = 30.0, accuracy: int = 10_000) -> DataFrame:
     """Predict the amount paid for held-out sales (``venda_id % 10 == 0``).
 
     The amount is close to a vehicle-specific share of its list price, with
     heavy tails (negative and far-off amounts), so the model is an L1 fit:
-    the median ratio of paid to list price per vehicle, falling back to the
-    overall median ratio for vehicles with fewer than ``min_rows`` training
-    sales, and to median amounts where there is no list price. Medians come
+    the median ratio of paid to list price per vehicle, drawn towards the
+    overall median ratio as if ``prior_sales`` more sales had that one, and
+    median amounts where there is no list price. Medians come
     from mergeable quantile sketches, one aggregate per vehicle.
     """
     prices = dim_veiculos.select("veiculo_id", "valor_sugerido")
@@ -117,8 +117,9 @@ def sale_amount_model(fact: DataFrame, dim_veiculos: DataFrame, min_rows: int =
         F.percentile_approx(F.col("valor_venda").cast("double"), 0.5, accuracy).alias("_av"),
     )
     scored = test.join(per_vehicle, "veiculo_id", "left").withColumn("_r", overall_ratio).withColumn("_a", overall_amount)
-    use_vehicle_ratio = (F.col("_n") >= min_rows) & F.col("_rv").isNotNull()
-    by_price = F.col("valor_sugerido").cast("double") * F.when(use_vehicle_ratio, F.col("_rv")).otherwise(F.col("_r"))
+    own = F.coalesce("_n", F.lit(0))
+    blended = (own * F.coalesce("_rv", "_r") + prior_sales * F.col("_r")) / (own + prior_sales)
+    by_price = F.col("valor_sugerido").cast("double") * blended
     prediction = F.when(priced & F.col("_r").isNotNull(), by_price).otherwise(F.coalesce(F.col("_av"), F.col("_a")))
     return scored.groupBy("venda_id").agg(F.first(prediction).alias("previsto"))
 
@@ -129,7 +130,8 @@ def revenue_forecast(monthly: DataFrame, horizon: int = 3) -> DataFrame:
     """Forecast each dealership's revenue for the ``horizon`` months after the last month with sales.
 
     forecast = level x season x growth, where ``level`` is the dealership's
-    mean monthly revenue over its last twelve months, ``season`` the
+    mean monthly revenue over the last twelve months, or over the months since
+    its first sale if those are fewer (0 without recent sales), ``season`` the
     network-wide weight of that calendar month (each month's revenue over the
     mean month of its year, averaged over the years), and ``growth`` the
     network's last twelve months over the twelve before, carried from the
@@ -158,8 +160,9 @@ def revenue_forecast(monthly: DataFrame, horizon: int = 3) -> DataFrame:
             F.lit(1.0),
         )
     ).scalar()
-    level = rows.withColumn("_back", back).where(F.col("_back") < 12).groupBy("concessionaria_id").agg(
-        (F.sum("faturamento").cast("double") / 12).alias("_level")
+    recent_sum = F.coalesce(F.sum(F.when(F.col("_back") < 12, F.col("faturamento"))).cast("double"), F.lit(0.0))
+    level = rows.withColumn("_back", back).groupBy("concessionaria_id").agg(
+        (recent_sum / F.least(F.lit(12), F.max("_back") + 1)).alias("_level")
     )
     targets = level.select(
         "concessionaria_id", "_level", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("passo")

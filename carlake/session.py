@@ -21,20 +21,20 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "carlake",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "carlake",
                   extra: dict[str, str] | None = None, rocksdb_state: bool = False) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     AQE re-plans joins and coalesces shuffle partitions at run time and splits
     skewed join partitions; the session time zone is pinned because every
-    timestamp in the warehouse is zone-less. ``rocksdb_state`` keeps streaming
+    timestamp in the warehouse is zone-less. The number of shuffle partitions is
+    the cluster's unless ``shuffle_partitions`` is given. ``rocksdb_state`` keeps streaming
     state (seen keys, running aggregates) in RocksDB on local disk instead of
     executor memory, for streams with many keys.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -42,6 +42,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if rocksdb_state:
         builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     for key, value in (extra or {}).items():
