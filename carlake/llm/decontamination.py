@@ -15,10 +15,10 @@ rather than stored with their words.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carlake.llm.native import find_words, lower_ascii
+from carlake.llm.native import find_words, let, lower_ascii
 from carlake.operators.joins import join_on_counted_side
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -66,14 +66,16 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, key: str
         .where(F.col("start") >= 1)
         .groupBy("_key").agg(F.collect_set(F.struct("start", "passage", "items")).alias("_candidates"))
     )
+
+    def found(words: Column) -> Column:
+        # The words are bound first: otherwise they would be split again for every candidate.
+        none = F.array().cast("array<struct<start:int,passage:array<string>,items:array<string>>>")
+        real = F.filter("_candidates", lambda c: F.slice(words, c["start"], F.size(c["passage"])) == c["passage"])
+        return F.struct(words.alias("words"), F.coalesce(real, none).alias("places"))
+
     return (
         documents.select(F.col(key).alias("_own"), F.col(text).alias("_text"))
         .join(candidates, F.col("_own").eqNullSafe(F.col("_key")), "left")
-        .withColumn("_words", find_words(lower_ascii(F.col("_text")), WORD))
-        .select(
-            F.col("_own").alias(key), F.col("_text").alias(text), F.col("_words").alias("words"),
-            F.coalesce(
-                F.filter("_candidates", lambda c: F.slice("_words", c["start"], F.size(c["passage"])) == c["passage"]),
-                F.filter("_candidates", lambda c: F.lit(False)),
-                F.array().cast("array<struct<start:int,passage:array<string>,items:array<string>>>")).alias("places"))
+        .withColumn("_found", let(find_words(lower_ascii(F.col("_text")), WORD), found))
+        .select(F.col("_own").alias(key), F.col("_text").alias(text), "_found.words", "_found.places")
     )
