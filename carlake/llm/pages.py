@@ -160,9 +160,9 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^(?:[a-zA-Z]+:)?//(?:www\.)?([^/:?#]+)", 1)), F.lit(""))
     addressed = pages.withColumn("_host", host)
     bound = addressed.where(F.col(html).isNotNull()).groupBy("_host").agg(F.count("*").alias("_n"))
-    # About sample_pages of each host, picked by a hash of the page.
+    # About sample_pages of each host, picked by a hash of the page; copies of a page count once.
     sampled = addressed.where(F.col(html).isNotNull()).join(bound, "_host").where(
-        F.pmod(F.xxhash64(html), F.lit(1 << 20)) <= F.lit(sample_pages * float(1 << 20)) / F.col("_n")).select("_host", F.col(html).alias("_html"))
+        F.pmod(F.xxhash64(html), F.lit(1 << 20)) <= F.lit(sample_pages * float(1 << 20)) / F.col("_n")).select("_host", F.col(html).alias("_html")).distinct()
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         wrapper = infer_wrapper(list(group.sort_values("_html")["_html"]))
