@@ -103,9 +103,9 @@ def fct_vendas_incremental_partitioned(spark: SparkSession, source_dir: str) ->
     partitioned by month; the merge rewrites only the months the delta touches.
     """
     m, stored = _incremental(spark, source_dir, "fct_vendas_incremental_partitioned")
-    path = f"{m.store.root}/fct_vendas_por_mes"
-    partitioned.write_partitioned(stored, path)
-    return partitioned.merge_month_partitioned(spark, m.full_fact(), path, m.store)
+    table = partitioned.PartitionedTable(m.store, "fct_vendas_por_mes", partitioned.month_partition(), stored.schema)
+    table.replace(stored, set())
+    return partitioned.merge_by_month(m.full_fact(), table)
 
 
 FCT_VENDAS_INCREMENTAL_PARTITIONED_SQL = FCT_VENDAS_INCREMENTAL_SQL

@@ -65,12 +65,14 @@ def stream_dealership_revenue(spark: SparkSession, source_dir: str, paths: sales
 
 def stream_validate_quarantine(spark: SparkSession, source_dir: str,
                                paths: sales.StreamPaths | None = None) -> DataFrame:
-    """The quarantine after validating every arriving sale (good rows go to the raw table)."""
+    """The quarantine after validating every arriving sale (``sales.accepted_sales`` gives the good rows)."""
     src = source(spark, source_dir)
     paths = paths or _paths(spark, "stream_validate_quarantine")
     parents = {column: src.read(column[len("id_"):]) for column in sales.REFERENCES}
-    sales.start_validation(src.stream("vendas"), parents, paths)
-    return spark.read.schema("id_vendas bigint, motivos array<string>").parquet(paths.output("quarentena"))
+    log = BatchLog(spark, paths.output("validadas"))
+    stream = src.stream("vendas")
+    sales.start_validation(stream, parents, log, paths.checkpoint)
+    return sales.quarantined_sales(log, stream.schema)
 
 
 def stream_dedup_vendas(spark: SparkSession, source_dir: str, paths: sales.StreamPaths | None = None) -> DataFrame:

@@ -3,8 +3,9 @@
 ``Window.orderBy(...)`` with no partition moves every row into one task. Here
 the rows are range-partitioned on the order instead; each range computes its
 own running sum and row number, the per-range totals (one row per range) give
-each range its offset, and the offsets are joined back by broadcast. Every
-task holds one range, so the work spreads over the cluster however many rows
+each range its offset, and the offsets are joined back by broadcast. The dealt
+rows are stored first: both steps must see the same ranges, also when a lost
+executor makes Spark repeat a step. Every task holds one range, so the work spreads over the cluster however many rows
 there are.
 """
 
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carlake.session import shared_folder
+
 
 def running_total(df: DataFrame, order: list[Column], value: str, total_col: str, position_col: str,
                   partitions: int | None = None) -> DataFrame:
@@ -21,7 +24,8 @@ def running_total(df: DataFrame, order: list[Column], value: str, total_col: str
     (break ties explicitly). NULL values add nothing to the sum.
     """
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    shared_folder(df.sparkSession)
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_range").orderBy(*order)
     local = (
         ranged.withColumn("_local_sum", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))

@@ -1,30 +1,27 @@
-"""Incremental merge into a table partitioned by month, rewriting only touched months.
-
-The months to rewrite are those of the delta rows plus those holding an older
-version of a delta key (a sale whose date moved). Their new content (stored
-rows of those months without the delta keys, plus the delta) is staged to the
-run folder first, because a table cannot be overwritten from a plan that reads
-it. Spark's dynamic partition overwrite then replaces exactly the months that
-have rows; a touched month left with no rows is overwritten by a static
-partition insert of nothing, which removes it. Untouched months are not read
-or written.
-
-The number of touched months is bounded by the calendar (one value per month
-of sale), so collecting it to the driver is safe at any data size.
+"""Replacing rows by key in a partitioned table, rewriting only the partitions that hold them.
+
+New content goes to new folders, and one small table that says which folder
+holds each partition is committed last. Readers follow that table, so they see
+either every partition as before the change or every one as after it. A run
+that stops midway changes nothing, and a rerun gives the table of a clean run.
+Folders that are no longer listed stay on disk, like old versions of other tables.
+
+The list has one row per partition and is read by the driver: partition by
+values of which there are some thousands, such as months or wide key ranges.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carlake.operators.joins import join_on_counted_side
 from carlake.operators.merge import check_delta_keys, fact_delta
-from carlake.sources.store import Warehouse
+from carlake.sources import fs
+from carlake.sources.store import Warehouse, new_version
 
-PARTITION_COLUMN = "mes_particao"
+PARTITION = "_partition"
 
 
 def month_partition(col: str = "data_venda") -> Column:
@@ -32,65 +29,61 @@ def month_partition(col: str = "data_venda") -> Column:
     return F.date_format(F.col(col), "yyyy-MM")
 
 
-def write_partitioned(df: DataFrame, path: str, date_col: str = "data_venda") -> DataFrame:
-    df.withColumn(PARTITION_COLUMN, month_partition(date_col)).write.partitionBy(PARTITION_COLUMN).parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _sql_type(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-
-
-def _in_months(months: list) -> Column:
-    values = [m for m in months if m is not None]
-    cond = F.col(PARTITION_COLUMN).isin(values) if values else F.lit(False)
-    if any(m is None for m in months):
-        cond = cond | F.col(PARTITION_COLUMN).isNull()
-    return cond
-
-
-def merge_month_partitioned(spark: SparkSession, model: DataFrame, path: str, scratch: Warehouse,
-                            key: str = "venda_id", date_col: str = "data_venda") -> DataFrame:
-    """Merge the delta of ``model`` into the month-partitioned table at ``path``.
-
-    Returns the table read back (with the partition column dropped).
-    """
-    stored = spark.read.parquet(path)
-    data_columns = [c for c in stored.columns if c != PARTITION_COLUMN]
-    delta = scratch.write(fact_delta(model, stored.select(*data_columns)), "_delta_partitioned")
+class PartitionedTable:
+    """Table ``name`` of a warehouse, partitioned by the text that ``by`` gives for a row (NULL is a partition too)."""
+
+    def __init__(self, store: Warehouse, name: str, by: Column, schema: T.StructType):
+        self.store, self.name, self.schema = store, name, schema
+        self.partition = F.concat(F.lit(f"{PARTITION}="), F.coalesce(by.cast("string"), F.lit("none")))
+        self.by = F.coalesce(by.cast("string"), F.lit("none"))
+
+    def partitions(self) -> dict[str, str]:
+        """The version that holds each partition; empty before the first commit."""
+        listed = f"{self.name}/partitions"
+        return dict(map(tuple, self.store.read(listed).collect())) if self.store.exists(listed) else {}
+
+    def read(self, only: set[str] | None = None, without: set[str] = frozenset()) -> DataFrame:
+        """All rows, or those of some partitions; other partitions' files are not listed."""
+        paths = [f"{self.store.table_path(self.name)}/{version}/{partition}" for partition, version in self.partitions().items()
+                 if (only is None or partition in only) and partition not in without]
+        if not paths:
+            return self.store.spark.createDataFrame([], self.schema)
+        return self.store.spark.read.schema(self.schema).parquet(*paths)
+
+    def replace(self, rows: DataFrame, partitions: set[str]) -> None:
+        """Make ``rows`` the whole content of ``partitions``, all at once; those without rows disappear."""
+        version = new_version()
+        path = f"{self.store.table_path(self.name)}/{version}"
+        # Rebalancing gathers a partition's rows into few files and splits a large partition over several tasks.
+        rows.select(*self.schema.names, self.by.alias(PARTITION)).hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(path)
+        now = {p: v for p, v in self.partitions().items() if p not in partitions}
+        now |= dict.fromkeys(fs.folders(self.store.spark, path, f"{PARTITION}=*"), version)
+        listed = self.store.spark.createDataFrame(sorted(now.items()), "partition string, version string")
+        self.store.write(listed.coalesce(1), f"{self.name}/partitions")
+
+    def replace_keys(self, batch: DataFrame, key: str, rows: int, key_stays: bool = False) -> set[str]:
+        """Put the stored ``batch`` of ``rows`` rows in place of every row that shares a key with it.
+
+        Returns the rewritten partitions: those of the batch and those that hold
+        an older version of its keys. With ``key_stays`` a key never changes its
+        partition, and the search for older versions is left out.
+        """
+        if not rows:
+            return set()
+        keys = batch.select(F.col(key).alias("_batch_key")).distinct()
+        same = F.col(key) == F.col("_batch_key")
+        touched = batch.select(self.partition)
+        if not key_stays:
+            touched = touched.union(join_on_counted_side(self.read(), keys, same, "left_semi", rows).select(self.partition))
+        partitions = {row[0] for row in touched.distinct().collect()}
+        kept = join_on_counted_side(self.read(partitions), keys, same, "left_anti", rows)
+        self.replace(kept.unionByName(batch.select(*self.schema.names)), partitions)
+        return partitions
+
+
+def merge_by_month(model: DataFrame, table: PartitionedTable, key: str = "venda_id") -> DataFrame:
+    """Merge the changed rows of ``model`` into ``table``; a sale whose month changed leaves its old month."""
+    delta = table.store.write(fact_delta(model, table.read()).distinct(), f"_delta_{table.name}")
     check_delta_keys(delta, key)
-    n = delta.count()
-    if n == 0:
-        return stored.drop(PARTITION_COLUMN)
-    rows = delta.distinct().select(*data_columns).withColumn(PARTITION_COLUMN, month_partition(date_col))
-    keys = rows.select(F.col(key).alias("_delta_key"))
-    on = F.col(key) == F.col("_delta_key")
-    old_versions = join_on_counted_side(stored, keys, on, "left_semi", n)
-    touched = [r[0] for r in old_versions.select(PARTITION_COLUMN).union(rows.select(PARTITION_COLUMN)).distinct().collect()]
-    kept = join_on_counted_side(stored.where(_in_months(touched)), keys, on, "left_anti", n)
-    staged = scratch.write(kept.unionByName(rows), "_months_rewritten")
-
-    # The overwrite runs in a session of its own: dynamic partition overwrite is
-    # a session setting, and other jobs sharing this session must not see it.
-    isolated = spark.newSession()
-    isolated.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rewritten = isolated.read.parquet(scratch.current_path("_months_rewritten"))
-    table = f"carlake_months_{uuid.uuid4().hex[:12]}"
-    isolated.sql(
-        f"CREATE TABLE {table} ({_sql_type(stored)}) USING parquet "
-        f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{path}'"
-    )
-    try:
-        isolated.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        rewritten.select(*stored.columns).write.insertInto(table, overwrite=True)
-        present = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
-        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in stored.schema.fields
-                            if f.name != PARTITION_COLUMN)
-        for month in touched:
-            if month in present:
-                continue
-            spec = "NULL" if month is None else f"'{month}'"
-            isolated.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({PARTITION_COLUMN} = {spec}) SELECT {nothing} WHERE false")
-    finally:
-        isolated.sql(f"DROP TABLE IF EXISTS {table}")
-    return spark.read.parquet(path).drop(PARTITION_COLUMN)
+    table.replace_keys(delta, key, delta.count())
+    return table.read()

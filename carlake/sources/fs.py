@@ -25,6 +25,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def folders(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Names of the sub-folders of ``path`` matching ``pattern``."""
+    fs, jpath = _fs_and_path(spark, f"{path}/{pattern}")
+    return sorted(st.getPath().getName() for st in fs.globStatus(jpath) or [] if st.isDirectory())
+
+
 def dirs_with(spark: SparkSession, path: str, pattern: str, marker: str) -> list[str]:
     """Names of the sub-folders of ``path`` matching ``pattern`` that contain ``marker``.
 

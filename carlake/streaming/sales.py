@@ -162,16 +162,33 @@ def with_reasons(stream: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def start_validation(stream: DataFrame, parents: dict[str, DataFrame], paths: StreamPaths, available_now: bool = True):
-    """Good rows, unchanged, to the raw table; bad rows with reasons to the quarantine (file sinks)."""
-    checked = with_reasons(stream, parents)
-    good = checked.where(F.size("motivos") == 0).drop("motivos")
-    bad = checked.where(F.size("motivos") > 0).select("id_vendas", "motivos")
-    q_good = _run(good.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint_of("raw"))
-                  .option("path", paths.output("raw")), available_now)
-    q_bad = _run(bad.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint_of("quarentena"))
-                 .option("path", paths.output("quarentena")), available_now)
-    return q_good, q_bad
+def start_validation(stream: DataFrame, parents: dict[str, DataFrame], log: BatchLog, checkpoint: str,
+                     available_now: bool = True):
+    """Append each micro-batch, judged once, to the log: good and bad rows become visible in one commit.
+
+    A batch that is repeated after a stop is either committed already, and then
+    skipped, or judged anew as a whole. So every arriving row ends up on exactly
+    one side, also when the parent tables changed in between.
+    """
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        log.append(batch, epoch_id)
+
+    writer = with_reasons(stream, parents).writeStream.foreachBatch(write)
+    return _run(writer.option("checkpointLocation", checkpoint), available_now)
+
+
+def accepted_sales(log: BatchLog, schema: T.StructType) -> DataFrame:
+    """The raw table: good rows, unchanged."""
+    return _judged(log, schema).where(F.size("motivos") == 0).select(*schema.names)
+
+
+def quarantined_sales(log: BatchLog, schema: T.StructType) -> DataFrame:
+    """Bad rows with their reasons."""
+    return _judged(log, schema).where(F.size("motivos") > 0).select("id_vendas", "motivos")
+
+
+def _judged(log: BatchLog, schema: T.StructType) -> DataFrame:
+    return log.read(T.StructType([*schema.fields, T.StructField("motivos", T.ArrayType(T.StringType()))]))
 
 
 # De-duplication ------------------------------------------------------------------

@@ -1,5 +1,4 @@
 import datetime as dt
-import os
 from decimal import Decimal
 
 import pytest
@@ -24,6 +23,12 @@ def day2(spark):
     return golden.write_tables(spark, golden.DAY2_SALES, loaded=golden.DAY1_SALES)
 
 
+def by_month(store, fact):
+    table = partitioned.PartitionedTable(store, "fct_mes", partitioned.month_partition(), fact.schema)
+    table.replace(fact, set())
+    return table
+
+
 def rows(df, *cols):
     return [tuple(r[c] for c in cols) for r in df.collect()]
 
@@ -159,15 +164,12 @@ def test_duplicate_dimension_key_repeats_sales(spark):
 def test_moved_sale_leaves_no_stale_month(spark, day1):
     src = ParquetSource(spark, day1)
     store = run_warehouse(spark, "golden_months")
-    stored = Models(src).full_fact()
-    path = f"{store.root}/fct_mes"
-    partitioned.write_partitioned(stored, path)
+    table = by_month(store, Models(src).full_fact())
     moved = golden.DAY1_SALES[1:] + [golden.sale(1, 1, 1, 1, 1, "100.005", dt.datetime(2024, 3, 5), dt.datetime(2024, 2, 1),
                                                  dt.datetime(2024, 3, 6))]
     today = Models(src, raw_overrides={"vendas": spark.createDataFrame(moved, golden.SCHEMAS["vendas"])})
-    out = partitioned.merge_month_partitioned(spark, today.full_fact(), path, store)
-    months = sorted(p for p in os.listdir(path) if p.startswith("mes_particao="))
-    assert months == ["mes_particao=2024-02", "mes_particao=2024-03"]
+    out = partitioned.merge_by_month(today.full_fact(), table)
+    assert sorted(table.partitions()) == ["_partition=2024-02", "_partition=2024-03"]
     got = {r["venda_id"]: r["data_venda"] for r in out.collect()}
     assert sorted(got) == [1, 2, 3, 4, 5] and got[1] == dt.datetime(2024, 3, 5)
 
@@ -187,14 +189,13 @@ def test_sale_leaving_the_null_month_empties_it(spark):
     folder = golden.write_tables(spark, undated)
     src = ParquetSource(spark, folder)
     store = run_warehouse(spark, "golden_null_month")
-    path = f"{store.root}/fct_mes"
-    partitioned.write_partitioned(Models(src).full_fact(), path)
-    assert "mes_particao=__HIVE_DEFAULT_PARTITION__" in os.listdir(path)
+    table = by_month(store, Models(src).full_fact())
+    assert "_partition=none" in table.partitions()
     dated = golden.DAY1_SALES[1:] + [golden.sale(1, 1, 1, 1, 1, "10.000", dt.datetime(2024, 2, 3), dt.datetime(2024, 2, 1),
                                                  dt.datetime(2024, 3, 6))]
     today = Models(src, raw_overrides={"vendas": spark.createDataFrame(dated, golden.SCHEMAS["vendas"])})
-    out = partitioned.merge_month_partitioned(spark, today.full_fact(), path, store)
-    assert "mes_particao=__HIVE_DEFAULT_PARTITION__" not in os.listdir(path)
+    out = partitioned.merge_by_month(today.full_fact(), table)
+    assert "_partition=none" not in table.partitions()
     assert sorted(r["venda_id"] for r in out.collect()) == [1, 2, 3, 4, 5]
 
 
@@ -217,10 +218,32 @@ def test_two_daily_runs_on_one_warehouse(spark):
 def test_partitioned_merge_twice_changes_nothing(spark, day2):
     src = ParquetSource(spark, day2)
     store = run_warehouse(spark, "golden_months_twice")
-    path = f"{store.root}/fct_mes"
     earlier = Models(src, raw_overrides={"vendas": src.read("vendas_carregadas")})
-    partitioned.write_partitioned(earlier.full_fact(), path)
+    table = by_month(store, earlier.full_fact())
     today = Models(src).full_fact()
-    first = sorted(map(tuple, partitioned.merge_month_partitioned(spark, today, path, store).collect()))
-    second = sorted(map(tuple, partitioned.merge_month_partitioned(spark, today, path, store).collect()))
+    first = sorted(map(tuple, partitioned.merge_by_month(today, table).collect()))
+    second = sorted(map(tuple, partitioned.merge_by_month(today, table).collect()))
     assert first == second and len(first) == 6
+
+
+@pytest.mark.parametrize("stop_at", ["_delta_fct_mes", "fct_mes/partitions"])
+def test_merge_stopped_at_any_write_changes_nothing(spark, day2, monkeypatch, stop_at):
+    src = ParquetSource(spark, day2)
+    store = run_warehouse(spark, "golden_months_stopped")
+    earlier = Models(src, raw_overrides={"vendas": src.read("vendas_carregadas")})
+    table = by_month(store, earlier.full_fact())
+    before, today, write = sorted(map(tuple, table.read().collect())), Models(src).full_fact(), store.write
+
+    def stopping(df, name, *args):
+        if name == stop_at:
+            raise KeyboardInterrupt
+        return write(df, name, *args)
+
+    monkeypatch.setattr(store, "write", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        partitioned.merge_by_month(today, table)
+    monkeypatch.undo()
+    assert sorted(map(tuple, table.read().collect())) == before
+    clean = by_month(run_warehouse(spark, "golden_months_clean"), earlier.full_fact())
+    assert sorted(map(tuple, partitioned.merge_by_month(today, table).collect())) == \
+        sorted(map(tuple, partitioned.merge_by_month(today, clean).collect()))

@@ -6,7 +6,7 @@ import pytest
 
 from carlake.jobs import streams
 from carlake.plans import marts
-from carlake.sources.tables import LOADED_SALES, SOURCE_TABLES
+from carlake.sources.tables import LOADED_SALES, SOURCE_TABLES, ParquetSource
 from carlake.streaming.sales import StreamPaths
 from tests.oracle import assert_matches
 
@@ -68,6 +68,28 @@ def test_stream_restarts_without_loss_or_double_counting(spark, split_source, na
     assert_matches(result, sql, odd)
 
 
+def test_validation_stopped_before_its_commit_keeps_every_sale_on_one_side(spark, tmp_path):
+    """The batch is written but not yet noted in the checkpoint; then a missing customer arrives and the job restarts."""
+    from carlake.streaming import sales
+    from carlake.streaming.batchlog import BatchLog
+    from tests import golden
+
+    unknown = golden.sale(90, 1, 1, 1, 777, "5.000", dt(2024, 2, 3), dt(2024, 2, 3))
+    paths = StreamPaths(str(tmp_path / "job"))
+    folder = golden.write_tables(spark, golden.DAY1_SALES + [unknown])
+    stream = ParquetSource(spark, folder).stream("vendas")
+    parents = {column: ParquetSource(spark, folder).read(column[len("id_"):]) for column in sales.REFERENCES}
+    log = BatchLog(spark, paths.output("validadas"))
+    sales.start_validation(stream, parents, log, paths.checkpoint)
+    for name in os.listdir(f"{paths.checkpoint}/commits"):
+        os.remove(f"{paths.checkpoint}/commits/{name}")
+    parents["id_clientes"] = parents["id_clientes"].select("id_clientes").union(spark.sql("SELECT 777L"))
+    sales.start_validation(stream, parents, log, paths.checkpoint)
+    good = [r.id_vendas for r in sales.accepted_sales(log, stream.schema).collect()]
+    bad = [r.id_vendas for r in sales.quarantined_sales(log, stream.schema).collect()]
+    assert sorted(good + bad) == sorted(r[0] for r in golden.DAY1_SALES + [unknown]) and 90 in bad
+
+
 def test_late_sales_beyond_seven_days_are_dropped(spark, tmp_path):
     # Made-up arrivals: a first file up to 2024-03-20, then a file with one sale 3 days
     # behind that (kept) and one 12 days behind (dropped: older than the watermark).
