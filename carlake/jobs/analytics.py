@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carlake.jobs.common import models, source
 from carlake.operators import incremental
-from carlake.plans import analytics, customers, diagnostics
+from carlake.plans import analytics, customers, detailed, diagnostics, dimensions, history
 from carlake.sources.tables import LOADED_SALES, SOURCE_TABLES
 
 
@@ -160,6 +160,35 @@ def duplicate_customer_groups(spark: SparkSession, source_dir: str) -> DataFrame
     return customers.duplicate_customer_groups(source(spark, source_dir).read("clientes"))
 
 
+def customer_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicate customer records merged into one each, with the purchases of all their records.
+
+    The survivor of every record and the fact under surviving customers are stored too.
+    """
+    m = _m(spark, source_dir, "customer_merge")
+    clientes = m.source.read("clientes")
+    survivors = m.store.write(detailed.surviving_customers(clientes, customers.duplicate_customer_groups(clientes)), "clientes_sobreviventes")
+    m.store.write(detailed.fact_of_survivors(m.full_fact(), survivors, survivors.count()), "fct_vendas_clientes_unidos")
+    return detailed.merged_customers(m.full_fact(), survivors)
+
+
+def vendas_detalhadas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flat table of every sale with the names of its vehicle, place, seller and customer, stored for dashboards."""
+    m = _m(spark, source_dir, "vendas_detalhadas")
+    return m.store.write(detailed.detailed_sales(m.full_fact(), {name: m.dim(name) for name in dimensions.DIMENSIONS}), "vendas_detalhadas")
+
+
+def quality_report_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failures of each quality check by day, and since when it has been failing."""
+    return history.quality_report_history(source(spark, source_dir).read("relatorios_qualidade"))
+
+
+def revenue_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How revenue reported from the previous copy differs from today's, per month of sale."""
+    src = source(spark, source_dir)
+    return history.revenue_restatement_by_month(src.read("vendas"), src.read(LOADED_SALES))
+
+
 def suspicious_change_stamps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the eight tables with an update before creation or a stamp after the source was read."""
     src = source(spark, source_dir)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlake.jobs.common import run_warehouse, source
 from carlake.operators import incremental
+from carlake.operators.partitioned import PartitionedTable
+from carlake.plans import diagnostics, history
 from carlake.sources.tables import LOADED_SALES, SOURCE_TABLES
 
 
@@ -41,6 +43,41 @@ def load_vendas_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_vendas(spark, source_dir).data
 
 
+KEYS_PER_RANGE = 100_000
+
+
+def key_range(key: str = "id_vendas", width: int = KEYS_PER_RANGE) -> Column:
+    """The greatest multiple of ``width`` that is not above the key."""
+    return F.col(key) - F.pmod(F.col(key), F.lit(width))
+
+
+def load_vendas_by_key_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily load into a sales copy stored by key range: only ranges that hold batch keys are written.
+
+    ``regravada`` marks the rows of rewritten ranges. The plain copy is first laid out in ranges.
+    """
+    src, store = source(spark, source_dir), run_warehouse(spark, "load_vendas_by_key_range")
+    sales = src.read("vendas")
+    table = PartitionedTable(store, "vendas_por_faixa", key_range(), sales.schema)
+    table.replace(incremental.align_columns(src.read(LOADED_SALES), sales.schema), set())
+    batch = store.write(incremental.extract_incremental(sales, "id_vendas", incremental.table_watermark(table.read(), "id_vendas")), "_batch_vendas")
+    rewritten = table.replace_keys(batch, "id_vendas", batch.count(), key_stays=True)
+    new, old = table.read(only=rewritten), table.read(without=rewritten)
+    return new.withColumn("regravada", F.lit(True)).unionByName(old.withColumn("regravada", F.lit(False))).select(
+        *sales.columns, key_range().alias("faixa"), "regravada")
+
+
+def reconcile_vendas_copy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales copy brought in line with the source, deleted sales marked; stored beside the old copy.
+
+    How many sales were added, changed or marked is stored as ``resumo``.
+    """
+    src, store = source(spark, source_dir), run_warehouse(spark, "reconcile_vendas_copy")
+    sales, copy = src.read("vendas"), src.read(LOADED_SALES)
+    store.write(diagnostics.load_reconciliation(sales, copy, 0, None).select("categoria", "chaves"), "resumo")
+    return store.write(history.reconcile_copy(sales, copy), LOADED_SALES)
+
+
 def initial_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """First load of the seven tables into empty raw copies: every row is taken."""
     results = incremental.load_all_tables(
@@ -73,6 +110,12 @@ UNION ALL
 SELECT * FROM b
 """
 
+LOAD_VENDAS_BY_KEY_RANGE_SQL = f"""
+WITH b AS ({EXTRACT_INCREMENTAL_SQL}), n AS ({LOAD_VENDAS_INCREMENTAL_SQL})
+SELECT *, id_vendas // {KEYS_PER_RANGE} * {KEYS_PER_RANGE} AS faixa,
+       id_vendas // {KEYS_PER_RANGE} IN (SELECT id_vendas // {KEYS_PER_RANGE} FROM b) AS regravada FROM n
+"""
+
 INITIAL_FULL_LOAD_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS tabela, count(*) AS linhas_extraidas, count(*) AS linhas_destino FROM {name}"
     for name in SOURCE_TABLES
