@@ -155,20 +155,40 @@ def candidate_groups(keyed: DataFrame, key: str) -> DataFrame:
     return groups.join(wide, "component").select("node", "component", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
 
 
+def sorted_groups(batches: Iterator[pd.DataFrame]) -> Iterator[dict[int, np.ndarray]]:
+    """The sets of each group by node, for rows sorted by group; one group is held at a time."""
+    current, held = None, {}
+    for batch in batches:
+        for *group, node, shingles in zip(*[batch[c] for c in ("component", "one", "two", "node", "shingles")], strict=True):
+            if group != current:
+                if len(held) > 1:
+                    yield held
+                current, held = group, {}
+            held.setdefault(node, np.asarray(shingles, np.int64).view(np.uint64))
+    if len(held) > 1:
+        yield held
+
+
 def links_in_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """(left, right): links that connect what links connect, for rows of (node, component, blocks, shingles)."""
+    """(left, right): links that connect what links connect, for rows of (node, component, blocks, shingles).
+
+    Most groups are pairs. A task therefore goes through its sorted rows and
+    tells groups apart itself, which costs far less than a data frame for each.
+    """
 
-    def search(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("node")
-        nodes = group["node"].to_numpy()
-        found = spanning_links([np.asarray(s).view(np.uint64) for s in group["shingles"]], percent)
-        return pd.DataFrame({"left": [nodes[x] for x, _ in found], "right": [nodes[y] for _, y in found]}, dtype="int64")
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for held in sorted_groups(batches):
+            nodes = np.array(list(held), np.int64)
+            found = np.array(spanning_links(list(held.values()), percent), np.int64).reshape(-1, 2)
+            if len(found):
+                yield pd.DataFrame({"left": nodes[found[:, 0]], "right": nodes[found[:, 1]]})
 
-    own = F.pmod("node", "blocks").cast("int")
+    own, group = F.pmod("node", "blocks").cast("int"), ["component", "one", "two"]
     return (
         sets.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"one": F.least("block", own), "two": F.greatest("block", own)})
-        .groupBy("component", "one", "two").applyInPandas(search, "left long, right long")
+        .select(*group, "node", "shingles").repartition(*group).sortWithinPartitions(*group)
+        .mapInPandas(search, "left long, right long")
     )
 
 
