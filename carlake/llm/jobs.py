@@ -128,7 +128,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraphs that documents repeat, exactly or nearly, with the occurrence to keep."""
+    """Passages that documents repeat, as whole paragraphs or inside them, with the occurrence to keep."""
     return passages.repeated_paragraphs(_table(spark, folder, "documents"))
 
 

@@ -60,6 +60,14 @@ def word_hashes(text: str | None, bare: bool = False) -> np.ndarray:
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words that white space separates start and end, in characters."""
+    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+    edges = np.flatnonzero(np.diff(~_SPACE[data], prepend=False, append=False)) if len(data) else np.zeros(0, np.int64)
+    before = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    return before[edges[::2]], before[edges[1::2]]
+
+
 def gram_hashes(words: np.ndarray, size: int, skip: int = 0) -> np.ndarray:
     """Hashes of the runs of ``size`` words, with ``skip`` words left out between neighbours.
 

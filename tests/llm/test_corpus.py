@@ -191,6 +191,21 @@ def test_repeated_passages(spark):
     assert all(rows[r.doc_id - 1][1][r.start : r.end] in (shared, near) for r in found)
 
 
+def test_passages_repeat_inside_differing_paragraphs(spark):
+    """A passage meets its copy in the middle of a longer line and across line breaks; what is unique stays."""
+    for seed in range(60, 64):
+        words = [f"w{random.Random(seed).randint(0, 10**9)}x{k}" for k in range(60)]
+        shared = " ".join(words)
+        rows = [(1, f"{make_text(seed)} {shared} é {make_text(seed + 100)}"), (2, make_text(seed + 200, "bb")),
+                (3, f"{make_text(seed + 300, words=150)} {shared}"), (4, "\n".join(" ".join(words[k : k + 6]) for k in range(0, 60, 6)))]
+        found = passages.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {(r.doc_id, r.kept_doc_id, r.removed) for r in found} == {(1, 1, False), (3, 1, True), (4, 1, True)}
+        assert len({r.cluster_id for r in found}) == 1
+        for r in found:
+            part = rows[r.doc_id - 1][1][r.start : r.end].split()
+            assert len(part) == r.n_words >= 10 and " ".join(part) in shared
+
+
 def test_page_text():
     html = ("<html><head><title>no</title><style>p{}</style></head><body><nav><a>menu</a></nav><div class='ad'>buy</div><article><h1>A &lt; B</h1>"
             "<p><b>one <i>two</i><br>three<p>four\n  five</p><aside>side</aside><div id='comments'><p>first!</p></div></article><footer>end</footer>")
