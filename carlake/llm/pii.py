@@ -3,8 +3,10 @@
 Four rules find e-mail addresses, IPv4 addresses, payment cards and
 international phone numbers; what they find always counts. Wider patterns
 propose more spans, overlapping ones included: addresses with spaces or words
-around the sign, digit groups without a country code, and so on. Gradient
-boosted trees judge those by their format and by the characters around them.
+around the sign, digit groups without a country code, and so on. A proposal
+that a rule confirms counts even if the rule itself missed it, as with two
+cards side by side, which it reads as one long number. Gradient boosted trees
+judge what no rule can, by its format and by the characters around it.
 They learn from the corpus itself: a proposal that matches a rule exactly is
 an example of its kind, one that a rule rejected (a card number with a wrong
 check digit, an address part above 255) is a counter-example. A threshold is
@@ -37,8 +39,8 @@ RULES = {
 }
 PROPOSALS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]{1,63}+(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]{1,63}+)++",
-    "ip": r"(?<![0-9.])[0-9]{1,3}+(?:\.[0-9]{1,3}+){3}(?![0-9])",
-    "card": r"(?<![0-9])[0-9]{3,6}+(?:[\x20-][0-9]{3,6}+){2,4}(?![0-9])|(?<![0-9])[0-9]{12,19}+(?![0-9])",
+    "ip": r"(?<![0-9.])[0-9]{1,3}+(?:(?:\.|\x20?(?:\[\.\]|\(dot\)|\[dot\])\x20?)[0-9]{1,3}+){3}(?![0-9])",
+    "card": r"(?<![0-9])[0-9]{4}(?:[\x20./_-]{1,3}[0-9]{4}){3}(?![0-9]|[\x20-][0-9]{1,3}(?![0-9]))|(?<![0-9])[0-9]{3,6}+(?:[\x20-][0-9]{3,6}+){2,4}(?![0-9])|(?<![0-9])[0-9]{12,19}+(?![0-9])",
     "phone": r"(?<![0-9+])(?:00|\+|\()?[0-9]{1,4}+(?:[\x20()-]{1,2}+[0-9]{2,5}+){2,5}(?![0-9])",
 }
 FEATURES = ("length", "digits", "groups", "letters", "leading_sign", "spaces", "dots", "dashes", "line_start", "word_before", "word_after")
@@ -103,6 +105,12 @@ def proposals(text: Column) -> Column:
     return F.concat(*[of_kind(order, kind) for order, kind in enumerate(KINDS)])
 
 
+def may_be_real(kind: Column, value: Column) -> Column:
+    """Whether a card's check digit or an address' parts are valid, however they are written; true for other kinds."""
+    return F.when(kind == KINDS.index("card"), passes_rule("card", value)).when(
+        kind == KINDS.index("ip"), passes_rule("ip", F.regexp_replace(value, "[^0-9]+", "."))).otherwise(True)
+
+
 def with_features(spans: DataFrame) -> DataFrame:
     """One row per proposed span, with the values of FEATURES and whether a rule confirms or rejects it."""
     value, kind = F.col("span.value"), F.col("span.kind")
@@ -159,26 +167,31 @@ def fit_span_model(documents: DataFrame, text: str = "text", sample_rows: int =
 def find_personal_data(documents: DataFrame, model: SpanModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with ``rule_spans`` and ``spans``, both arrays of (start, kind, end, value).
 
-    ``spans`` has the rules' spans and the proposals beside them that the trees
-    accept and no rule has judged. Null and empty texts have none. Rows are told apart by
+    ``spans`` has the rules' spans and, beside them, the proposals that a rule
+    confirms and those that no rule can judge and the trees accept. Null and empty texts have none. Rows are told apart by
     the hash of their text, so repeated keys do no harm.
     """
     by_rule = documents.withColumn("rule_spans", rule_spans(F.coalesce(F.col(text), F.lit(""))))
-    if not model.thresholds:
-        return by_rule.withColumn("spans", F.col("rule_spans"))
     proposed = with_features(documents.where(F.col(text).isNotNull()).select(
-        F.xxhash64(text).alias("_text_hash"), F.explode(proposals(F.col(text))).alias("span"))).where("confirmed is null").distinct()
-    judged = model.trees.transform(VectorAssembler(inputCols=[*FEATURES, "kind_number"], outputCol="features").transform(proposed))
-    accepted = F.lit(False)
+        F.xxhash64(text).alias("_text_hash"), F.explode(proposals(F.col(text))).alias("span"))).where(
+            (F.col("confirmed") == 1) | (F.col("confirmed").isNull() & may_be_real(F.col("kind"), F.col("span.value")))).distinct()
+    confirmed = accepted = F.col("confirmed").isNotNull()
+    if model.thresholds:
+        proposed = model.trees.transform(VectorAssembler(inputCols=[*FEATURES, "kind_number"], outputCol="features").transform(proposed))
     for kind, threshold in model.thresholds.items():
         accepted = accepted | ((F.col("kind") == kind) & (vector_to_array("probability")[1] >= threshold))
-    more = judged.where(accepted).groupBy("_text_hash").agg(
-        F.collect_set(F.struct("span.start", "span.kind", "span.end", "span.value")).alias("_more"))
+    span = F.struct("span.start", "span.kind", "span.end", "span.value")
+    more = proposed.where(accepted).groupBy("_text_hash").agg(
+        F.collect_set(F.when(confirmed, span)).alias("_confirmed"), F.collect_set(F.when(~confirmed, span)).alias("_judged"))
+
+    def beside(spans: str, others: str) -> Column:
+        return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+
     return (
         by_rule.withColumn("_hash", F.xxhash64(text)).join(more, F.col("_hash") == F.col("_text_hash"), "left")
-        .withColumn("_more", F.filter("_more", lambda s: ~F.exists("rule_spans", lambda r: (r["start"] < s["end"]) & (s["start"] < r["end"]))))
-        .withColumn("spans", F.coalesce(F.array_sort(F.array_union("rule_spans", "_more")), F.col("rule_spans")))
-        .drop("_hash", "_text_hash", "_more")
+        .withColumn("_sure", F.array_union("rule_spans", beside("_confirmed", "rule_spans")))
+        .withColumn("spans", F.coalesce(F.array_sort(F.array_union("_sure", beside("_judged", "_sure"))), F.col("rule_spans")))
+        .drop("_hash", "_text_hash", "_confirmed", "_judged", "_sure")
     )
 
 

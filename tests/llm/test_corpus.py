@@ -161,6 +161,28 @@ def test_personal_data_rules_and_redaction(spark, folder):
     assert {r.doc_id for r in jobs.personal_data(spark, folder).where("n_email > 0").collect()} == {11}
 
 
+def test_cards_side_by_side_are_found(spark):
+    # All numbers and addresses are made up for the test.
+    texts = ["pay 4111111111111111 5500005555555559 now", "4111 1111 1111 1111 5500 0055 5555 5559", "no 4111111111111112 5500005555555558"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in pii.find_personal_data(documents, pii.SpanModel(None, {})).collect()}
+    assert [[s.value.replace(" ", "") for s in found[k].spans] for k in range(3)] == [["4111111111111111", "5500005555555559"]] * 2 + [[]]
+    assert not any(r.rule_spans for r in found.values())
+
+
+def test_trees_judge_cards_and_addresses_in_other_notations(spark):
+    # All numbers and addresses are made up for the test.
+    rows = [(k, f"host 10.0.{k}.7 up" if k % 2 else f"card 4111 1111 1111 111{1 if k % 4 else 2} ok") for k in range(80)]
+    rows += [(k, f"see 10.1.{k}.999, a") for k in range(80, 90)]
+    rows += [(100, "host 10[.]0[.]0[.]7 up"), (101, "card 4111.1111.1111.1111 ok"), (102, "card 4111.1111.1111.1112 ok"), (103, "host 10[.]0[.]0[.]777 up")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    model = pii.fit_span_model(documents)
+    sure = pii.SpanModel(model.trees, {kind: 0.0 for kind in range(4)})
+    found = {r.doc_id: [(pii.KINDS[s.kind], s.value) for s in r.spans] for r in pii.find_personal_data(documents, sure).where("doc_id >= 100").collect()}
+    assert ("ip", "10[.]0[.]0[.]7") in found[100] and ("card", "4111.1111.1111.1111") in found[101]
+    assert not any(kind in ("ip", "card") for k in (102, 103) for kind, _ in found[k])
+
+
 def test_languages_of_held_out_texts(spark, folder):
     found = jobs.document_languages(spark, folder).where("doc_id >= 10 and held_out").collect()
     assert found and all(r.lang_pred == ("aa" if r.doc_id % 2 else "bb") for r in found if r.doc_id >= 13)
