@@ -139,20 +139,24 @@ class SpanModel:
 
 
 def fit_span_model(documents: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS, precision: float = 0.9) -> SpanModel:
-    """Trees and thresholds learned from about ``sample_rows`` documents, picked by a hash of their text.
+    """Trees learned from about ``sample_rows`` documents, picked by a hash of their text, and thresholds from all.
 
     A kind whose examples never reach the wanted precision adds no spans, nor
     does any kind if the examples are all real or all wrong.
     """
     share = min(1.0, sample_rows / max(1, documents.count()))
     sample = documents.where(F.pmod(F.xxhash64(text), F.lit(1 << 31)) < F.lit(int(share * (1 << 31))))
-    spans = sample.select(F.explode(proposals(F.col(text))).alias("span"))
-    examples = VectorAssembler(inputCols=[*FEATURES, "kind_number"], outputCol="features").transform(
-        with_features(spans).where("confirmed is not null")).select("features", "kind", F.col("confirmed").cast("double").alias("label")).checkpoint()
+
+    def examples_of(rows: DataFrame) -> DataFrame:
+        spans = rows.select(F.explode(proposals(F.col(text))).alias("span"))
+        return VectorAssembler(inputCols=[*FEATURES, "kind_number"], outputCol="features").transform(
+            with_features(spans).where("confirmed is not null")).select("features", "kind", F.col("confirmed").cast("double").alias("label"))
+
+    examples = examples_of(sample).checkpoint()
     if examples.select("label").distinct().count() < 2:
         return SpanModel(None, {})
     trees = GBTClassifier(maxIter=10, maxDepth=3, maxBins=32, stepSize=0.3, seed=3).fit(examples)
-    bins = trees.transform(examples).select("kind", "label", F.floor(vector_to_array("probability")[1] * 100).alias("bin")) \
+    bins = trees.transform(examples if share == 1 else examples_of(documents)).select("kind", "label", F.floor(vector_to_array("probability")[1] * 100).alias("bin")) \
         .groupBy("kind", "bin").agg(F.count("*").alias("n"), F.sum("label").alias("real")).collect()  # at most 101 rows per kind
     thresholds = {}
     for kind in range(len(KINDS)):

@@ -183,6 +183,16 @@ def test_trees_judge_cards_and_addresses_in_other_notations(spark):
     assert not any(kind in ("ip", "card") for k in (102, 103) for kind, _ in found[k])
 
 
+def test_thresholds_come_from_all_documents(spark):
+    """A kind that the sample hardly holds still gets the threshold that all documents give it."""
+    # All numbers and addresses are made up for the test.
+    rows = [(k, f"host 10.0.{k % 250}.{k // 250} up" if k % 3 else f"host 10.0.{k % 250}.999 up") for k in range(600)]
+    mails = spark.range(100).select(F.format_string("mail ann%d@mail.example.org now", "id").alias("text"))
+    outside = mails.where(F.pmod(F.xxhash64("text"), F.lit(1 << 31)) > F.lit(1 << 30)).first().text
+    documents = spark.createDataFrame([*rows, (600, outside)], "doc_id long, text string")
+    assert pii.KINDS.index("email") in pii.fit_span_model(documents, sample_rows=200, precision=0.0).thresholds
+
+
 def test_languages_of_held_out_texts(spark, folder):
     found = jobs.document_languages(spark, folder).where("doc_id >= 10 and held_out").collect()
     assert found and all(r.lang_pred == ("aa" if r.doc_id % 2 else "bb") for r in found if r.doc_id >= 13)
