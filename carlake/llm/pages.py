@@ -5,23 +5,26 @@ one template, so their streams align. The wrapper starts as the stream of one
 page and is aligned with one page after another: a run of tags that recurs
 back to back becomes a repeated group, what only one side has becomes an
 optional group, and a slot whose text differs between pages becomes a text
-slot. What stays constant outside the article is part of the template. Like a
-regular expression without alternatives, a wrapper is a flat list.
+slot. A text that more than half of the pages have in one slot is part of the
+template. Like a regular expression without alternatives, a wrapper is a flat
+list.
 
-Wrappers are learned from about ``sample_pages`` pages of each host, so a
-host with a third of all pages costs no more than another; extraction runs on
-every page by itself.
+Wrappers are learned from all different pages of a host. Every task merges the
+pages it has into one wrapper a host, and those are merged in turn, so a host
+with a third of all pages is spread like any other.
 
 The article is what lies inside ``article`` or ``main`` or, without those, in
 the whole body, less the parts whose tag, role, class or id marks them as
 navigation, header, footer, sidebar, notice, advert, form or comments, and
-less the wrapper's constant texts.
+less the wrapper's constant texts, which also stand inside articles.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
 from html.parser import HTMLParser
 
@@ -29,7 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_PAGES = 12
+HELD_WRAPPERS = 5_000
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 LEFT_OUT = frozenset("aside button canvas dialog footer form head header iframe math menu nav noscript object script select style svg template textarea title".split())
@@ -99,12 +102,23 @@ def read_blocks(html: str | None) -> list[Block]:
 
 @dataclass
 class Piece:
-    """One part of a wrapper: where the text stands, what it says if always the same, and how often it comes."""
+    """One part of a wrapper: where the text stands, what it mostly says, and how often it comes.
+
+    ``votes`` counts the pages with that text less those that outvoted another,
+    so at least as many pages have it, and one odd page does not unmake it.
+    """
 
     path: tuple[str, ...]
     text: str | None
     optional: bool = False
     repeated: bool = False
+    votes: int = 1
+
+    def joined(self, other: Piece) -> Piece:
+        """The piece for the pages of both."""
+        more, less = (self, other) if self.votes >= other.votes else (other, self)
+        votes = more.votes + less.votes if more.text == less.text else more.votes - less.votes
+        return Piece(self.path, more.text if votes else None, self.optional or other.optional, self.repeated or other.repeated, votes)
 
 
 def fold_repeats(blocks: list[Block]) -> list[Piece]:
@@ -125,10 +139,9 @@ def align(wrapper: list[Piece], page: list[Piece]) -> list[Piece]:
     matcher = SequenceMatcher(None, [p.path for p in wrapper], [p.path for p in page], autojunk=False)
     for step, a, b, c, d in matcher.get_opcodes():
         if step == "equal":
-            for old, new in zip(wrapper[a:b], page[c:d], strict=True):
-                merged.append(Piece(old.path, old.text if old.text == new.text else None, old.optional, old.repeated or new.repeated))
+            merged += [old.joined(new) for old, new in zip(wrapper[a:b], page[c:d], strict=True)]
         else:
-            merged += [Piece(p.path, p.text, True, p.repeated) for p in wrapper[a:b] + page[c:d]]
+            merged += [replace(p, optional=True) for p in wrapper[a:b] + page[c:d]]
     return merged
 
 
@@ -140,36 +153,56 @@ def infer_wrapper(pages: list[str]) -> list[Piece]:
     wrapper = streams[0]
     for stream in streams[1:]:
         wrapper = align(wrapper, stream)
-    return wrapper
+    return settled(wrapper, len(streams))
+
+
+def settled(wrapper: list[Piece], pages: int) -> list[Piece]:
+    """The wrapper with only those texts that more than half of its pages have."""
+    return [replace(p, text=p.text if 2 * p.votes > pages else None) for p in wrapper]
 
 
 def main_text(html: str | None, constant: frozenset[str] = frozenset()) -> str:
     """The blocks of the article, one per line. ``constant`` holds texts of the site's template."""
     blocks = read_blocks(html)
     inside = any(block.in_article for block in blocks)
-    return "\n".join(block.text for block in blocks if not block.left_out and (
-        block.in_article if inside else block.text not in constant))
+    return "\n".join(block.text for block in blocks if not block.left_out and block.in_article == inside and block.text not in constant)
 
 
-def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html",
-                      sample_pages: int = SAMPLE_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """(key, url, text) for every page; the text is empty where there is none or the page is null.
 
     Pages without a URL share one wrapper.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^(?:[a-zA-Z]+:)?//(?:www\.)?([^/:?#]+)", 1)), F.lit(""))
     addressed = pages.withColumn("_host", host)
-    bound = addressed.where(F.col(html).isNotNull()).groupBy("_host").agg(F.count("*").alias("_n"))
-    # About sample_pages of each host, picked by a hash of the page; copies of a page count once.
-    sampled = addressed.where(F.col(html).isNotNull()).join(bound, "_host").where(
-        F.pmod(F.xxhash64(html), F.lit(1 << 20)) <= F.lit(sample_pages * float(1 << 20)) / F.col("_n")).select("_host", F.col(html).alias("_html")).distinct()
-
-    def learn(group: pd.DataFrame) -> pd.DataFrame:
-        wrapper = infer_wrapper(list(group.sort_values("_html")["_html"]))
-        constant = sorted({piece.text for piece in wrapper if piece.text and not piece.optional})
+    different = addressed.where(F.col(html).isNotNull()).select("_host", F.col(html).cast("string").alias("_html")).distinct()
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[str, tuple[list[Piece], int]] = {}
+
+        def given() -> pd.DataFrame:
+            return pd.DataFrame([(name, pickle.dumps(wrapper), n) for name, (wrapper, n) in held.items()], columns=["_host", "_wrapper", "_n"])
+
+        for batch in batches:
+            for name, value in zip(batch["_host"], batch["_html"], strict=True):
+                stream = fold_repeats(read_blocks(value))
+                wrapper, n = held.get(name, (None, 0))
+                held[name] = (stream if wrapper is None else align(wrapper, stream), n + 1)
+            if len(held) > HELD_WRAPPERS:
+                yield given()
+                held.clear()
+        yield given()
+
+    def merge(group: pd.DataFrame) -> pd.DataFrame:
+        wrapper, *others = [pickle.loads(value) for value in group["_wrapper"]]
+        for other in others:
+            wrapper = align(wrapper, other)
+        pages = int(group["_n"].sum())
+        constant = sorted({piece.text for piece in settled(wrapper, pages) if piece.text}) if pages > 1 else []
         return pd.DataFrame({"_host": [group["_host"].iloc[0]], "_constant": [constant]})
 
-    wrappers = sampled.groupBy("_host").applyInPandas(learn, "_host string, _constant array<string>")
+    wrappers = different.mapInPandas(learn, "_host string, _wrapper binary, _n long") \
+        .groupBy("_host").applyInPandas(merge, "_host string, _constant array<string>")
 
     @F.pandas_udf("string")
     def extract(htmls: pd.Series, constants: pd.Series) -> pd.Series:

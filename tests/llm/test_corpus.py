@@ -248,6 +248,15 @@ def test_page_text():
     assert constant == {"Daily News"} and pages.main_text(site[0], constant) == "x\nmore x"
 
 
+def test_wrappers_come_from_all_pages_and_count_in_articles(spark):
+    """Many copies of one page do not hide a site's template, nor does one page without it."""
+    rows = [(k, f"<article><p>{make_text(k)}</p><div>Read more news</div></article>" if k else "<article><p>alone</p></article>") for k in range(30)]
+    rows += [(k, rows[1][1]) for k in range(30, 3000)]
+    site = spark.createDataFrame([(k, "http://a.example.org/", html) for k, html in rows], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in pages.extract_main_text(site).collect()}
+    assert found == {k: make_text(k if k < 30 else 1) if k else "alone" for k in range(3000)}
+
+
 def test_page_job(spark, folder):
     assert {(r.page_id, r.text, r.n_chars) for r in jobs.page_texts(spark, folder).collect()} == {(1, "T & U\none two", 13), (2, "", 0)}
 
