@@ -17,8 +17,13 @@ from carlake.session import new_run_folder, shared_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents in a language that the corpus' own labels teach; texts without a letter go."""
+    """Keeps documents in a language that the corpus' own labels teach; texts without a letter go.
+
+    Without any label no language can be told, and every text with a letter stays.
+    """
     names, cosines = language.fit_language_profiles(docs)
+    if not len(names):
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_language(docs, names, cosines).where(F.col("lang_pred") != language.UNDETERMINED)
     return found.select(*docs.columns)
 

@@ -268,6 +268,11 @@ def test_pipeline_filters_and_redacts(spark, folder):
     assert set(range(12, 40)) <= set(found) and all(len(r.token_ids) > 0 for r in found.values())
 
 
+def test_unlabelled_corpus_keeps_texts_with_a_letter(spark):
+    rows = [(1, make_text(1), None, "s", 1), (2, "12 !", None, "s", 1), (3, None, None, "s", 1), (4, "é", None, "s", 1)]
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, spark.createDataFrame(rows, DOCUMENTS), "").collect()} == {1, 4}
+
+
 def test_empty_tables(spark, tmp_path):
     for name, schema in {"documents": DOCUMENTS, "benchmark": "item_id long, text string", "pages": "page_id long, url string, html string",
                          "labels": "doc_id long, quality int, toxic int"}.items():
