@@ -1,8 +1,8 @@
 """Prepares a corpus for training: five stages, each written before the next one reads it.
 
 Every stage takes (spark, documents, folder of tables) and returns documents;
-the last adds their tokens. Rows that share a ``doc_id`` are judged one by one
-where the stage looks at texts, and together where it compares documents.
+the last adds their tokens. Rows that share a ``doc_id`` are judged one by
+one, but a benchmark passage in one of them removes them all.
 """
 
 from __future__ import annotations
@@ -31,12 +31,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group of near duplicates: five-word shingles that overlap by 80 % or more.
 
-    Documents without words or without an id are kept. Of rows with the same id one stays.
+    Documents without words or without an id are kept. Rows with the same id are
+    judged by their own texts; of those with the same id and text one stays.
     """
-    groups = overlap.overlap_components(docs, size=5, percent=80, recall=0.999).where(
-        (F.col("n_shingles") > 0) & (F.col("component_id") != F.col("doc_id"))).select("doc_id").distinct()
-    kept = docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    groups = overlap.overlap_components(keyed.select("_text", "text").dropDuplicates(["_text"]), key="_text", size=5, percent=80, recall=0.999) \
+        .where("n_shingles > 0").select("_text", "component_id")
+    firsts = keyed.where("doc_id is not null").select("doc_id", "_text").join(groups, "_text").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "_text")).alias("_first"), F.max(F.struct("doc_id", "_text")).alias("_last")).where("_first != _last")
+    judged = keyed.join(groups.join(firsts, "component_id").select("_text", "_first"), "_text", "left")
+    kept = judged.where(F.col("_first").isNull() | F.col("doc_id").isNull() | (F.struct("doc_id", "_text") == F.col("_first")))
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id", "_text"]).unionByName(kept.where("doc_id is null")).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

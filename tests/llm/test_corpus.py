@@ -273,6 +273,14 @@ def test_unlabelled_corpus_keeps_texts_with_a_letter(spark):
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, spark.createDataFrame(rows, DOCUMENTS), "").collect()} == {1, 4}
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    first, second, third = make_text(1), make_text(2), make_text(3)
+    rows = [(1, first), (2, first), (2, second), (2, second), (3, third), (3, ""), (None, first)]
+    documents = spark.createDataFrame([(key, text, "aa", "s", len(text)) for key, text in rows], DOCUMENTS)
+    found = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_each_group(spark, documents, "").collect()]
+    assert sorted(found, key=str) == sorted([(1, first), (2, second), (3, third), (3, ""), (None, first)], key=str)
+
+
 def test_empty_tables(spark, tmp_path):
     for name, schema in {"documents": DOCUMENTS, "benchmark": "item_id long, text string", "pages": "page_id long, url string, html string",
                          "labels": "doc_id long, quality int, toxic int"}.items():
