@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from carlake.llm.native import find_words, let, lower_ascii
 from carlake.operators.joins import join_on_counted_side
 
+BROADCAST_PASSAGES = 500_000  # rows of ten words and their items, far wider than a key
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -59,9 +60,10 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, key: str
         .where(F.col("known") == F.col("length"))
     )
     prefixes = ranked.select(F.col("rarest.word").alias("word"), F.col("rarest.offset").alias("offset"), "passage", "items")
+    # Every passage has at most one prefix, so counting passages needs no further look at the documents.
     places = documents.select(F.col(key).alias("_key"), F.posexplode(words).alias("at", "word"))
     candidates = (
-        join_on_counted_side(places, prefixes, "word", "inner", distinct_words)
+        join_on_counted_side(places, prefixes, "word", "inner", passages.count(), BROADCAST_PASSAGES)
         .withColumn("start", F.col("at") - F.col("offset") + 1)
         .where(F.col("start") >= 1)
         .groupBy("_key").agg(F.collect_set(F.struct("start", "passage", "items")).alias("_candidates"))

@@ -290,6 +290,14 @@ def test_empty_tables(spark, tmp_path):
         assert job(spark, str(tmp_path)).count() == 0, job.__name__
 
 
+def test_many_passages_of_few_words_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BROADCAST_PASSAGES", 5, raising=False)
+    documents = spark.createDataFrame([(1, "a b a a b b a b a b b b a")], "doc_id long, text string")
+    found = decontamination.find_benchmark_passages(documents, documents.withColumnRenamed("doc_id", "item_id"), size=4)
+    assert found._jdf.queryExecution().logical().toString().count("strategy=broadcast") == 1
+    assert len(found.first().places) == 10
+
+
 def test_decontamination_keeps_clashing_columns_apart(spark):
     documents = spark.createDataFrame([(1, "a b c", "x")], "doc_id long, text string, word string")
     found = decontamination.find_benchmark_passages(documents, spark.createDataFrame([(1, "b c", "y")], "item_id long, text string, words string"))
