@@ -15,8 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlake.llm import bpe, decontamination, fingerprints, language, overlap, pages, passages, pii, quality, toxicity
-from carlake.session import shared_folder
+from carlake.llm import alignment, bpe, decontamination, fingerprints, language, overlap, pages, passages, pii, quality, toxicity
+from carlake.session import new_run_folder, shared_folder
+from carlake.sources.store import Warehouse
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -135,3 +136,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return pages.extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def token_alignments(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies cover each other in every document, and how usual those links are.
+
+    The vocabularies are ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in
+    ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names. The
+    alignments are stored once, since the links are read twice: to be counted,
+    and to look up the counts.
+    """
+    vocabularies = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_tokens(
+        _table(spark, folder, "documents").select("doc_id", "text"),
+        alignment.read_byte_tokenizer(os.path.join(vocabularies, "byte_bpe_50k.json")),
+        alignment.read_piece_tokenizer(os.path.join(vocabularies, "piece_bpe_32k.model")))
+    store = Warehouse(spark, new_run_folder(spark, "token_alignments"))
+    digest = F.when(F.col("aligned.groups") > 0, F.sha2(F.col("aligned.alignment").cast("binary"), 256)).otherwise("")
+    stored = store.write(aligned.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", digest.alias("groups_sha256"), F.col("aligned").dropFields("alignment").alias("aligned")), "aligned")
+    counts = store.write(alignment.count_links(stored), "link_counts")
+    support = alignment.link_support(stored, counts, "row", counts.count())
+    return stored.join(support, "row", "left").select(
+        "doc_id", F.col("aligned.left_tokens").alias("n_a"), F.col("aligned.right_tokens").alias("n_b"), F.col("aligned.groups").alias("n_groups"),
+        *[F.coalesce(name, F.lit(0)).cast("long").alias(alias) for name, alias in
+          (("links", "n_links"), ("best_links", "n_best"), ("support", "count_sum"))], "groups_sha256")
