@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 from carlake.llm.bpe import PIECES, printable_bytes
 from carlake.operators.joins import join_on_counted_side
 
-SLICE = 3_000_000  # characters aligned at once
-KNOWN_WORDS = 500_000
+SLICE = 1_000_000  # characters aligned at once
+KNOWN_WORDS = 300_000
 LARGE_GROUP = 256  # linked token pairs from which equal ones are counted before they are written out
 # Counted pairs that may be shipped to every executor: about 60 bytes each.
 BROADCAST_PAIRS = 2_000_000
