@@ -15,7 +15,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlake.llm import alignment, bpe, decontamination, fingerprints, language, overlap, pages, passages, pii, quality, toxicity
+from carlake.llm import (
+    alignment, bpe, classmodel, decontamination, fingerprints, language, manifest, overlap, pages, passages, pii, quality, toxicity,
+)
+from carlake.llm.native import lower_ascii
 from carlake.session import new_run_folder, shared_folder
 from carlake.sources.store import Warehouse
 
@@ -161,3 +164,30 @@ def token_alignments(spark: SparkSession, folder: str, tokenizer_dir: str | None
         "doc_id", F.col("aligned.left_tokens").alias("n_a"), F.col("aligned.right_tokens").alias("n_b"), F.col("aligned.groups").alias("n_groups"),
         *[F.coalesce(name, F.lit(0)).cast("long").alias(alias) for name, alias in
           (("links", "n_links"), ("best_links", "n_best"), ("support", "count_sum"))], "groups_sha256")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle tree over the documents, one subtree for each language, and whether each row still proves to belong to it.
+
+    Rows are checked as a receiver would hold them, in which every third text has lost its capital letters.
+    """
+    def leaf(text: Column) -> Column:
+        return manifest.row_digest("doc_id", "source", "lang", "n_chars", text)
+
+    received = F.when(_in_fold(3, 0), leaf(lower_ascii(F.col("text")))).otherwise(F.col("leaf"))
+    store = Warehouse(spark, new_run_folder(spark, "dataset_manifest"))
+    rows = _table(spark, folder, "documents").withColumn("leaf", leaf(F.col("text"))).select("doc_id", "lang", "leaf", received.alias("received"))
+    proven = manifest.merkle_manifest(store.write(rows, "rows"), store, "lang", "doc_id", "leaf")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", manifest.digest(manifest.proof_text(F.col("proof"))).alias("proof_sha256"),
+        manifest.folded(F.col("received"), F.col("proof")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 of every document's probability, learned from the documents outside the held-out fifth."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    store = Warehouse(spark, new_run_folder(spark, "text_likelihoods"))
+    model, rare = classmodel.fit_class_model(documents.where(~_in_fold(5, 1)), store)
+    return classmodel.score_texts(documents, model, rare, store).select(
+        "doc_id", _in_fold(5, 1).alias("held_out"), F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")

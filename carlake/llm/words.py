@@ -48,16 +48,32 @@ def word_hashes(text: str | None, bare: bool = False) -> np.ndarray:
 
     White space separates words; with ``bare``, so does all ASCII punctuation.
     """
-    separates = _NOT_ALPHANUMERIC if bare else _SPACE
-    data = _LOWER[np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)]
+    return _hashed((text or "").encode("utf-8", "replace"), _NOT_ALPHANUMERIC if bare else _SPACE)[0]
+
+
+def _hashed(text: bytes, separates: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, starts, ends) of the words, in bytes, and the lower-cased bytes."""
+    data = _LOWER[np.frombuffer(text, np.uint8)]
     if not len(data):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), data
     edges = np.flatnonzero(np.diff(~separates[data], prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
     power, inverse = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * power[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    return mix((sums[ends] - sums[starts]) * inverse[starts]), starts, ends, data
+
+
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, code of the last two bytes, text) of the words of several UTF-8 texts, in order, as signed numbers.
+
+    White space separates words, and A-Z count as lower case. A word of one byte has its own codes.
+    """
+    hashes, starts, ends, data = _hashed(b" ".join(texts), _SPACE)
+    if not len(hashes):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    endings = data[ends - 1] + 256 * np.where(ends - starts > 1, data[ends - 2], 0).astype(np.int64)
+    return hashes.view(np.int64), endings, np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), starts, "right")
 
 
 def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
