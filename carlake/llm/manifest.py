@@ -82,11 +82,12 @@ def with_proof(nodes: DataFrame, parents: DataFrame, fanout: int = FANOUT) -> Da
 
 
 def _levels(leaves: DataFrame, store: Warehouse, name: str, fanout: int) -> list[DataFrame]:
-    """The levels of all trees from the leaves up to where each has one node; every level is stored."""
+    """The levels of all trees from the leaves up to where each has one node; every level is stored, in ever fewer files."""
     levels, size = [leaves], leaves.agg(F.max("size")).first()[0] or 0
+    files = int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while size > 1:
-        levels.append(store.write(parents_of(levels[-1], fanout), f"{name}_{len(levels)}"))
-        size = -(-size // fanout)
+        size, files = -(-size // fanout), -(-files // fanout)
+        levels.append(store.write(parents_of(levels[-1], fanout).coalesce(files), f"{name}_{len(levels)}"))
     return levels
 
 
