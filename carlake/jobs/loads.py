@@ -7,11 +7,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlake.jobs.common import run_warehouse, source
+from carlake.jobs.common import run_warehouse, source, store
 from carlake.operators import incremental
 from carlake.operators.partitioned import PartitionedTable
-from carlake.plans import diagnostics, history
-from carlake.sources.tables import LOADED_SALES, SOURCE_TABLES
+from carlake.plans import diagnostics, history, versions
+from carlake.plans.dimensions import DIMENSIONS
+from carlake.plans.warehouse import Models
+from carlake.sources.tables import LOADED_COPIES, LOADED_SALES, SOURCE_TABLES
+
+# When the load before today's took the raw copies, and when today's read the source.
+PREVIOUS_LOAD, SOURCE_READ = "2024-12-01 00:00:00", "2025-01-01 00:00:00"
 
 
 def table_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,6 +83,34 @@ def reconcile_vendas_copy(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.write(history.reconcile_copy(sales, copy), LOADED_SALES)
 
 
+def dimension_histories(spark: SparkSession, source_dir: str, since: str = PREVIOUS_LOAD, until: str = SOURCE_READ) -> dict[str, DataFrame]:
+    """Every version of each dimension's rows, one stored table for each dimension.
+
+    The history begins with the dimensions of the raw copies, as the load at
+    ``since`` left them, and is then carried on to the source as read at ``until``.
+    """
+    src, store = source(spark, source_dir), run_warehouse(spark, "dimension_history")
+    today = Models(src)
+    earlier = Models(src, raw_overrides={table: src.read(copy) for table, copy in LOADED_COPIES.items() if table != "vendas"})
+    histories = {}
+    for name in DIMENSIONS:
+        key = DIMENSIONS[name][2]
+        begun = versions.first_versions(earlier.dim(name), key)
+        histories[name] = store.write(versions.next_versions(begun, today.dim(name), key, since, until), f"historico_{name}")
+    return histories
+
+
+def dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each dimension row with its period of validity and what changed."""
+    return versions.history_report(dimension_histories(spark, source_dir))
+
+
+def sales_as_of_sale_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale with names, places and list price as they were on the day of sale; stored as a table."""
+    fact = Models(source(spark, source_dir)).full_fact()
+    return store(spark, versions.sales_as_of_sale_date(fact, dimension_histories(spark, source_dir)), "vendas_na_data")
+
+
 def initial_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """First load of the seven tables into empty raw copies: every row is taken."""
     results = incremental.load_all_tables(
@@ -96,6 +129,9 @@ TABLE_WATERMARK_SQL = "\nUNION ALL\n".join(
 
 _SALES_WATERMARK_SQL = f"(SELECT coalesce(max(id_vendas), 0) AS max_id, max({_CHANGED}) AS max_ts FROM {LOADED_SALES})"
 
+DIMENSION_HISTORY_SQL = versions.dimension_history_sql(PREVIOUS_LOAD, SOURCE_READ)
+SALES_AS_OF_SALE_DATE_SQL = versions.sales_as_of_sale_date_sql(PREVIOUS_LOAD, SOURCE_READ)
+
 EXTRACT_INCREMENTAL_SQL = f"""
 SELECT v.* FROM vendas v, {_SALES_WATERMARK_SQL} w
 WHERE w.max_ts IS NULL OR v.id_vendas > w.max_id OR coalesce(v.data_atualizacao, v.data_inclusao) >= w.max_ts

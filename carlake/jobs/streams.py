@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from carlake.functions import month_start
 from carlake.jobs.common import source
 from carlake.session import new_run_folder
+from carlake.sources.store import Warehouse
 from carlake.sources.tables import LOADED_SALES
-from carlake.streaming import sales
+from carlake.streaming import late, sales
 from carlake.streaming.batchlog import BatchLog
 
 
@@ -98,6 +99,17 @@ def stream_daily_revenue_late_cutoff(spark: SparkSession, source_dir: str,
     return sales.finish_measures(latest, with_mean=False)
 
 
+def stream_late_sales_report(spark: SparkSession, source_dir: str, paths: sales.StreamPaths | None = None) -> DataFrame:
+    """Number and revenue of the sales that arrived too late to count, per day of sale; the sales are stored."""
+    src = source(spark, source_dir)
+    paths = paths or _paths(spark, "stream_late_sales_report")
+    days, old_sales = BatchLog(spark, paths.output("dias_de_chegada")), BatchLog(spark, paths.output("vendas_antigas"))
+    stream = src.stream("vendas")
+    late.start_late_watch(stream, days, old_sales, paths.checkpoint)
+    dropped = Warehouse(spark, paths.root).write(late.late_sales(days, old_sales, stream.schema), "vendas_atrasadas")
+    return late.late_sales_by_day(dropped)
+
+
 # Reference SQL (DuckDB): what each stream's result must equal once every row has arrived.
 STREAM_UPSERT_VENDAS_SQL = f"""
 SELECT id_vendas, id_veiculos, id_concessionarias, id_vendedores, id_clientes, valor_pago, data_venda, data_inclusao,

@@ -1,4 +1,4 @@
-"""Listing helpers over the Hadoop file system the session is configured for.
+"""Helpers over the Hadoop file system the session is configured for.
 
 They work the same on local disk, HDFS and object stores, because they go
 through the file system Spark itself uses to read and write tables.
@@ -25,6 +25,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds; nothing happens if it is gone already."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)
+
+
 def folders(spark: SparkSession, path: str, pattern: str) -> list[str]:
     """Names of the sub-folders of ``path`` matching ``pattern``."""
     fs, jpath = _fs_and_path(spark, f"{path}/{pattern}")

@@ -5,8 +5,8 @@ A table ``name`` lives at ``<root>/<name>/`` and each write creates
 after all tasks have committed, so a version without it is a write that
 stopped midway and is never read. The current table is the newest committed
 version; the previous one stays readable until the new one commits, and a
-failed write never replaces it. Old versions are kept: retention is left to
-the operator of the warehouse.
+failed write never replaces it. Old versions are kept until somebody asks for
+their removal, and a ``Warehouse`` removes only versions that it wrote itself.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -67,5 +68,21 @@ class Warehouse:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self._written.add(path)
         writer.parquet(path)
         return self.spark.read.parquet(path)
+
+    def remove_old_versions(self, name: str, keep: int) -> list[str]:
+        """Delete the data of all versions of ``name`` that this object wrote, except the newest ``keep``.
+
+        Never called by a load: data frames that still read a removed version
+        fail. The newest version of the table always stays, and so do those
+        that other runs wrote. Returns the removed folders, oldest first.
+        """
+        if keep < 1:
+            raise ValueError("the current version cannot be removed: keep must be 1 or more")
+        old = [f"{self.table_path(name)}/{version}" for version in self.committed_versions(name)[:-keep]]
+        removed = [path for path in old if path in self._written]
+        for path in removed:
+            fs.delete_folder(self.spark, path)
+        return removed

@@ -29,6 +29,17 @@ SOURCE_TABLES: dict[str, str] = {
 # The warehouse's raw copy of the sales table, as the previous load left it.
 LOADED_SALES = "vendas_carregadas"
 
+# Every source table's raw copy, as the previous load left it.
+LOADED_COPIES: dict[str, str] = {
+    "estados": "estados_carregados",
+    "cidades": "cidades_carregadas",
+    "concessionarias": "concessionarias_carregadas",
+    "vendedores": "vendedores_carregados",
+    "clientes": "clientes_carregados",
+    "veiculos": "veiculos_carregados",
+    "vendas": LOADED_SALES,
+}
+
 
 class MissingSourceTable(LookupError):
     def __init__(self, table: str, detail: str = ""):
@@ -73,6 +84,20 @@ class ParquetSource:
         return reader.parquet(pattern)
 
 
+def key_intervals(key: str, bounds: list[int], greatest: int | None, most: int) -> list[str]:
+    """Conditions that together hold for every key exactly once, one for each partition of a read.
+
+    Past the last boundary, intervals as wide as the last one reach up to the
+    ``greatest`` key, at most ``most`` of them, wider if need be. The last stays
+    open for keys added meanwhile.
+    """
+    edges = sorted(set(bounds))
+    if greatest is not None and greatest >= edges[-1]:
+        width = max(edges[-1] - edges[-2], -(-(greatest + 1 - edges[-1]) // most))
+        edges += range(edges[-1] + width, greatest + 1, width)
+    return [f"{key} < {edges[0]} OR {key} IS NULL", *(f"{key} >= {lo} AND {key} < {hi}" for lo, hi in zip(edges, edges[1:])), f"{key} >= {edges[-1]}"]
+
+
 @dataclass
 class JdbcSource:
     """Tables of an operational database read over JDBC.
@@ -91,8 +116,15 @@ class JdbcSource:
     # Optional key boundaries per table. Equal-width ranges between the
     # smallest and largest key leave partitions empty or overloaded when keys
     # come in far-apart blocks; with boundaries b0 < b1 < ... each partition
-    # reads one interval [b_i, b_i+1), plus one for keys outside them and NULLs.
+    # reads one interval [b_i, b_i+1), plus one for keys below b0 and NULLs.
+    # Keys past the last boundary, where a growing table adds its rows, are cut
+    # into intervals as wide as the last one.
     boundaries: dict[str, list[int]] = field(default_factory=dict)
+    # The database schema that holds the tables, where it is not the connection's own.
+    schema: str | None = None
+
+    def qualified(self, table: str) -> str:
+        return f"{self.schema}.{table}" if self.schema else table
 
     def _reader(self):
         reader = self.spark.read.format("jdbc").option("url", self.url).option("preferTimestampNTZ", "true")
@@ -100,13 +132,15 @@ class JdbcSource:
             reader = reader.option(key, value)
         return reader
 
+    def _key_range(self, table: str, key: str):
+        """The smallest and largest key, both NULL for an empty table."""
+        return self._reader().option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {self.qualified(table)}").load().first()
+
     def _read_by_boundaries(self, table: str, key: str, bounds: list[int]) -> DataFrame:
-        edges = sorted(bounds)
-        predicates = [f"{key} >= {lo} AND {key} < {hi}" for lo, hi in zip(edges, edges[1:])]
-        predicates.append(f"{key} < {edges[0]} OR {key} >= {edges[-1]} OR {key} IS NULL")
+        predicates = key_intervals(key, bounds, self._key_range(table, key)[1], self.num_partitions)
         props = {k: str(v) for k, v in self.properties.items()}
         props["preferTimestampNTZ"] = "true"
-        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=props)
+        return self.spark.read.jdbc(self.url, self.qualified(table), predicates=predicates, properties=props)
 
     def read(self, table: str) -> DataFrame:
         key = self.keys.get(table)
@@ -119,16 +153,11 @@ class JdbcSource:
                 raise MissingSourceTable(table, str(exc).splitlines()[0]) from exc
         try:
             if key is None:
-                return _require_columns(self._reader().option("dbtable", table).load(), table)
-            bounds = (
-                self._reader()
-                .option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}")
-                .load()
-                .first()
-            )
+                return _require_columns(self._reader().option("dbtable", self.qualified(table)).load(), table)
+            bounds = self._key_range(table, key)
         except Exception as exc:  # JDBC drivers report a missing table as a generic SQL error
             raise MissingSourceTable(table, str(exc).splitlines()[0]) from exc
-        reader = self._reader().option("dbtable", table)
+        reader = self._reader().option("dbtable", self.qualified(table))
         if bounds is not None and bounds["lo"] is not None:
             reader = (
                 reader.option("partitionColumn", key)
