@@ -1,38 +1,45 @@
 """Main text of web pages, with a wrapper inferred for every site.
 
-A page is read as a stream of tags and text slots. Pages of one host come from
-one template, so their streams align. The wrapper starts as the stream of one
-page and is aligned with one page after another: a run of tags that recurs
-back to back becomes a repeated group, what only one side has becomes an
-optional group, and a slot whose text differs between pages becomes a text
-slot. A text that more than half of the pages have in one slot is part of the
-template. Like a regular expression without alternatives, a wrapper is a flat
-list.
-
-Wrappers are learned from all different pages of a host. Every task merges the
-pages it has into one wrapper a host, and those are merged in turn, so a host
-with a third of all pages is spread like any other.
-
-The article is what lies inside ``article`` or ``main`` or, without those, in
-the whole body, less the parts whose tag, role, class or id marks them as
-navigation, header, footer, sidebar, notice, advert, form or comments, and
-less the wrapper's constant texts, which also stand inside articles.
+A page is read as a stream of text slots, each with the tags around it. Pages of
+one host come from one template, so their streams align. Texts that most of a
+host's different articles show belong to the template; all other slots hold text
+that varies. The wrapper starts as the most frequent stream and is aligned with
+one stream after another: what comes again becomes a repeated group, and what
+only some pages have is optional. Like a regular expression without
+alternatives, a wrapper is a flat list.
+
+The article lies in the innermost element around all varying slots that most
+pages have. Of that element, parts whose tag, role, class or id marks them as
+navigation, header, footer, sidebar, notice, advert, form or comments are left
+out. Where it holds ``article`` or ``main`` elements, these are the text. Where it
+does not, template text before and after the article goes too. Text inside the
+article always stays, however many pages share it.
+
+Only hashes of texts, tags and wrappers are shuffled, never pages. Different
+articles are told apart by their longest block, so copies count once. Equal
+streams are counted before they are aligned, and those of a host are aligned in
+several tasks, in an order that depends on the streams alone.
 """
 
 from __future__ import annotations
 
-import pickle
+import json
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from html.parser import HTMLParser
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HELD_WRAPPERS = 5_000
+from carlake.operators.joins import join_on_counted_side
+from carlake.session import new_run_folder
+from carlake.sources.store import Warehouse
+
+WRAPPER_LIMIT = 100_000  # hosts whose wrappers, of about a kilobyte, may be sent to every executor
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 LEFT_OUT = frozenset("aside button canvas dialog footer form head header iframe math menu nav noscript object script select style svg template textarea title".split())
@@ -46,7 +53,7 @@ CLOSES_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset f
 class Block:
     """A block of text, the tags around it, and whether it lies in an article and in a part that is left out."""
 
-    path: tuple[str, ...]
+    path: str
     in_article: bool
     left_out: bool
     parts: list[str] = field(default_factory=list)
@@ -61,12 +68,12 @@ class PageReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, str]] = []
         self.blocks: list[Block] = []
         self.fresh = True
 
     def handle_starttag(self, tag, attrs):
-        if tag in CLOSES_PARAGRAPH and any(name == "p" for name, _ in self.open):
+        if tag in CLOSES_PARAGRAPH and any(name == "p" for name, _, _ in self.open):
             self.handle_endtag("p")
         if tag == "br":
             self.handle_data(" ")
@@ -75,19 +82,20 @@ class PageReader(HTMLParser):
             return
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         article = tag in ("article", "main", "body", "html")
-        self.open.append((tag, tag in LEFT_OUT or (not article and bool(MARKED.search(marks)))))
+        kind = re.sub(r"\d+", "", dict(attrs).get("class") or "").split()
+        self.open.append((tag, tag in LEFT_OUT or (not article and bool(MARKED.search(marks))), ".".join([tag, *kind[:1]])))
         self.fresh |= tag not in INLINE
 
     def handle_endtag(self, tag):
-        names = [name for name, _ in self.open]
+        names = [name for name, _, _ in self.open]
         if tag in names:
             del self.open[len(names) - 1 - names[::-1].index(tag) :]
         self.fresh |= tag not in INLINE
 
     def handle_data(self, data):
         if self.fresh or not self.blocks:
-            names = tuple(name for name, _ in self.open if name not in INLINE)
-            self.blocks.append(Block(names, "article" in names or "main" in names, any(out for _, out in self.open)))
+            path = "/".join(label for name, _, label in self.open if name not in INLINE)
+            self.blocks.append(Block(path, any(name in ("article", "main") for name, _, _ in self.open), any(out for _, out, _ in self.open)))
             self.fresh = False
         self.blocks[-1].parts.append(data)
 
@@ -100,114 +108,136 @@ def read_blocks(html: str | None) -> list[Block]:
     return [block for block in reader.blocks if block.text]
 
 
+def text_hash(text: str) -> int:
+    """A signed 64-bit hash, the same on every machine."""
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
 @dataclass
 class Piece:
-    """One part of a wrapper: where the text stands, what it mostly says, and how often it comes.
+    """One part of a wrapper: the tags around a slot, the hash of its text if that is the template's, and on how many pages it comes."""
+
+    path: str
+    text: int | None
+    repeated: bool
+    pages: int
 
-    ``votes`` counts the pages with that text less those that outvoted another,
-    so at least as many pages have it, and one odd page does not unmake it.
-    """
 
-    path: tuple[str, ...]
-    text: str | None
-    optional: bool = False
-    repeated: bool = False
-    votes: int = 1
-
-    def joined(self, other: Piece) -> Piece:
-        """The piece for the pages of both."""
-        more, less = (self, other) if self.votes >= other.votes else (other, self)
-        votes = more.votes + less.votes if more.text == less.text else more.votes - less.votes
-        return Piece(self.path, more.text if votes else None, self.optional or other.optional, self.repeated or other.repeated, votes)
-
-
-def fold_repeats(blocks: list[Block]) -> list[Piece]:
-    """A page's stream with back-to-back text slots of one kind folded into repeated groups."""
-    pieces: list[Piece] = []
-    for block in blocks:
-        if pieces and pieces[-1].path == block.path:
-            pieces[-1].repeated = True
-            pieces[-1].text = pieces[-1].text if pieces[-1].text == block.text else None
+def fold(slots: Iterable[tuple[str, int]], constant: frozenset[int], pages: int = 1) -> list[Piece]:
+    """A page's stream, in which slots that come again are one repeated group."""
+    pieces: dict[tuple[str, int | None], Piece] = {}
+    for path, text in slots:
+        known = text if text in constant else None
+        if (path, known) in pieces:
+            pieces[path, known].repeated = True
         else:
-            pieces.append(Piece(block.path, block.text))
-    return pieces
+            pieces[path, known] = Piece(path, known, False, pages)
+    return list(pieces.values())
 
 
-def align(wrapper: list[Piece], page: list[Piece]) -> list[Piece]:
-    """The wrapper that fits everything the given one fits and the page."""
+def align(wrapper: list[Piece], other: list[Piece]) -> list[Piece]:
+    """The wrapper that fits everything that either of the two fits.
+
+    A part that both have in different places is one group, so a wrapper never holds more parts than there are different ones.
+    """
+    keys = [[(p.path, p.text) for p in side] for side in (wrapper, other)]
+    new = dict(zip(keys[1], other, strict=True))
+    for key, piece in zip(keys[0], wrapper, strict=True):
+        if key in new:
+            piece.pages += new[key].pages
+            piece.repeated |= new[key].repeated
+    known = set(keys[0])
     merged: list[Piece] = []
-    matcher = SequenceMatcher(None, [p.path for p in wrapper], [p.path for p in page], autojunk=False)
-    for step, a, b, c, d in matcher.get_opcodes():
-        if step == "equal":
-            merged += [old.joined(new) for old, new in zip(wrapper[a:b], page[c:d], strict=True)]
-        else:
-            merged += [replace(p, optional=True) for p in wrapper[a:b] + page[c:d]]
+    for _, a, b, c, d in SequenceMatcher(None, *keys, autojunk=False).get_opcodes():
+        merged += wrapper[a:b] + [p for key, p in zip(keys[1][c:d], other[c:d], strict=True) if key not in known]
     return merged
 
 
-def infer_wrapper(pages: list[str]) -> list[Piece]:
-    """The wrapper of pages from one site; it needs two different pages to tell constant text."""
-    streams = [fold_repeats(read_blocks(html)) for html in dict.fromkeys(pages)]
-    if len(streams) < 2:
-        return []
-    wrapper = streams[0]
-    for stream in streams[1:]:
+def infer_wrapper(streams: Iterable[list[Piece]]) -> list[Piece]:
+    """The wrapper of a site's streams, aligned one after another."""
+    wrapper: list[Piece] = []
+    for stream in streams:
         wrapper = align(wrapper, stream)
-    return settled(wrapper, len(streams))
+    return wrapper
 
 
-def settled(wrapper: list[Piece], pages: int) -> list[Piece]:
-    """The wrapper with only those texts that more than half of its pages have."""
-    return [replace(p, text=p.text if 2 * p.votes > pages else None) for p in wrapper]
+def region_of(wrapper: list[Piece], pages: int) -> str:
+    """The path of the innermost element around all varying slots that more than half of the pages have."""
+    common = [p.path.split("/")[:-1] for p in wrapper if p.text is None and 2 * p.pages > pages]
+    shared = []
+    for names in zip(*common, strict=False):
+        if len(set(names)) > 1:
+            break
+        shared.append(names[0])
+    return "/".join(shared)
 
 
-def main_text(html: str | None, constant: frozenset[str] = frozenset()) -> str:
-    """The blocks of the article, one per line. ``constant`` holds texts of the site's template."""
+def main_text(html: str | None, region: str = "", constant: frozenset[int] = frozenset()) -> str:
+    """The blocks of the article, one per line. ``region`` and ``constant`` are the site's element and template texts."""
     blocks = read_blocks(html)
-    inside = any(block.in_article for block in blocks)
-    return "\n".join(block.text for block in blocks if not block.left_out and block.in_article == inside and block.text not in constant)
+    blocks = [block for block in blocks if f"{block.path}/".startswith(f"{region}/")] if region and any(
+        f"{block.path}/".startswith(f"{region}/") for block in blocks) else blocks
+    marked = any(block.in_article for block in blocks)
+    texts = [block.text for block in blocks if not block.left_out and block.in_article == marked]
+    if not marked:
+        own = [k for k, text in enumerate(texts) if text_hash(text) not in constant]
+        texts = texts[own[0] : own[-1] + 1] if own else []
+    return "\n".join(texts)
+
+
+def _described(htmls: pd.Series) -> pd.DataFrame:
+    """Per page: the hash of its longest block, and the slots outside the parts that are left out."""
+    rows = []
+    for html in htmls:
+        blocks = [(block.path, block.text) for block in read_blocks(html) if not block.left_out]
+        longest = max((text for _, text in blocks), key=lambda text: (len(text), text), default="")
+        rows.append((text_hash(longest), [(path, text_hash(text)) for path, text in blocks]))
+    return pd.DataFrame(rows, columns=["article", "slots"])
+
+
+def site_wrappers(pages: DataFrame, store: Warehouse) -> DataFrame:
+    """(host, region, constant) of every host in ``pages`` (host, html) that shows two different articles or more."""
+    describe = F.pandas_udf(_described, "article long, slots array<struct<path: string, text: long>>")
+    described = store.write(pages.where("html is not null").select("host", describe("html").alias("page")).select("host", "page.*").where(F.size("slots") > 0), "slots")
+    articles = described.groupBy("host").agg(F.count_distinct("article").alias("articles")).where("articles > 1")
+    shown = described.select("host", "article", F.explode("slots.text").alias("text")).distinct().groupBy("host", "text").agg(F.count(F.lit(1)).alias("n"))
+    constants = articles.join(shown.where("n > 1"), "host", "left").groupBy("host").agg(
+        F.array_sort(F.collect_set(F.when(2 * F.col("n") > F.col("articles"), F.col("text")))).alias("constant"))
+
+    @F.pandas_udf("string")
+    def stream(slots: pd.Series, constant: pd.Series) -> pd.Series:
+        return pd.Series([json.dumps([[p.path, p.text, p.repeated, p.pages] for p in fold(((slot["path"], slot["text"]) for slot in page), frozenset(known))])
+                          for page, known in zip(slots, constant, strict=True)], dtype=object)
+
+    def merge(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["n", "pieces"], ascending=[False, True])
+        wrapper = infer_wrapper([Piece(path, text, repeated, pages * times) for path, text, repeated, pages in json.loads(pieces)]
+                                for pieces, times in zip(group["pieces"], group["times"], strict=True))
+        return pd.DataFrame({"host": [group["host"].iloc[0]], "pieces": [json.dumps([[p.path, p.text, p.repeated, p.pages] for p in wrapper])],
+                             "n": [int(group["n"].sum())], "times": [1], "region": [region_of(wrapper, int(group["n"].sum()))]})
+
+    merged = "host string, pieces string, n long, times long, region string"
+    streams = described.join(constants, "host").select("host", stream("slots", "constant").alias("pieces")).groupBy("host", "pieces").agg(F.count(F.lit(1)).alias("n"))
+    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partly = streams.withColumn("times", F.col("n")).groupBy("host", F.pmod(F.hash("pieces"), F.lit(parts)).alias("part")).applyInPandas(merge, merged)
+    return partly.groupBy("host").applyInPandas(merge, merged).join(constants, "host").select("host", "region", "constant")
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """(key, url, text) for every page; the text is empty where there is none or the page is null.
 
-    Pages without a URL share one wrapper.
+    Pages without a URL share one wrapper. Up to ``WRAPPER_LIMIT`` hosts, wrappers
+    are sent to the pages; beyond it, pages are shuffled to their wrappers.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^(?:[a-zA-Z]+:)?//(?:www\.)?([^/:?#]+)", 1)), F.lit(""))
-    addressed = pages.withColumn("_host", host)
-    different = addressed.where(F.col(html).isNotNull()).select("_host", F.col(html).cast("string").alias("_html")).distinct()
-
-    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[str, tuple[list[Piece], int]] = {}
-
-        def given() -> pd.DataFrame:
-            return pd.DataFrame([(name, pickle.dumps(wrapper), n) for name, (wrapper, n) in held.items()], columns=["_host", "_wrapper", "_n"])
-
-        for batch in batches:
-            for name, value in zip(batch["_host"], batch["_html"], strict=True):
-                stream = fold_repeats(read_blocks(value))
-                wrapper, n = held.get(name, (None, 0))
-                held[name] = (stream if wrapper is None else align(wrapper, stream), n + 1)
-            if len(held) > HELD_WRAPPERS:
-                yield given()
-                held.clear()
-        yield given()
-
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
-        wrapper, *others = [pickle.loads(value) for value in group["_wrapper"]]
-        for other in others:
-            wrapper = align(wrapper, other)
-        pages = int(group["_n"].sum())
-        constant = sorted({piece.text for piece in settled(wrapper, pages) if piece.text}) if pages > 1 else []
-        return pd.DataFrame({"_host": [group["_host"].iloc[0]], "_constant": [constant]})
-
-    wrappers = different.mapInPandas(learn, "_host string, _wrapper binary, _n long") \
-        .groupBy("_host").applyInPandas(merge, "_host string, _constant array<string>")
+    addressed = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).cast("string").alias("html"), host.alias("host"))
+    store = Warehouse(pages.sparkSession, new_run_folder(pages.sparkSession, "page_text"))
+    wrappers = store.write(site_wrappers(addressed, store), "wrappers")
 
     @F.pandas_udf("string")
-    def extract(htmls: pd.Series, constants: pd.Series) -> pd.Series:
-        return pd.Series([main_text(value, frozenset(known) if known is not None else frozenset())
-                          for value, known in zip(htmls, constants, strict=True)], dtype=object)
+    def extract(htmls: pd.Series, regions: pd.Series, constants: pd.Series) -> pd.Series:
+        return pd.Series([main_text(value, region or "", frozenset(known if known is not None else ()))
+                          for value, region, known in zip(htmls, regions, constants, strict=True)], dtype=object)
 
-    return addressed.join(wrappers, "_host", "left").select(
-        F.col(key), F.col(url), extract(F.col(html).cast("string"), "_constant").alias("text"))
+    joined = join_on_counted_side(addressed, wrappers, "host", "left", wrappers.count(), WRAPPER_LIMIT)
+    return joined.select(F.col("key").alias(key), F.col("url").alias(url), extract("html", "region", "constant").alias("text"))

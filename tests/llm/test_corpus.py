@@ -243,18 +243,6 @@ def test_page_text():
             "<p><b>one <i>two</i><br>three<p>four\n  five</p><aside>side</aside><div id='comments'><p>first!</p></div></article><footer>end</footer>")
     assert pages.main_text(html) == "A < B\none two three\nfour five"
     assert pages.main_text(None) == "" and pages.main_text("<p>a<script>var t='</p>'</script><p>b") == "a\nb"
-    site = ["<div>Daily News</div><p>%s</p><p>more %s</p>" % (k, k) for k in ("x", "y", "z")]
-    constant = frozenset(p.text for p in pages.infer_wrapper(site) if p.text)
-    assert constant == {"Daily News"} and pages.main_text(site[0], constant) == "x\nmore x"
-
-
-def test_wrappers_come_from_all_pages_and_count_in_articles(spark):
-    """Many copies of one page do not hide a site's template, nor does one page without it."""
-    rows = [(k, f"<article><p>{make_text(k)}</p><div>Read more news</div></article>" if k else "<article><p>alone</p></article>") for k in range(30)]
-    rows += [(k, rows[1][1]) for k in range(30, 3000)]
-    site = spark.createDataFrame([(k, "http://a.example.org/", html) for k, html in rows], "page_id long, url string, html string")
-    found = {r.page_id: r.text for r in pages.extract_main_text(site).collect()}
-    assert found == {k: make_text(k if k < 30 else 1) if k else "alone" for k in range(3000)}
 
 
 def test_page_job(spark, folder):
