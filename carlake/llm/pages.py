@@ -28,6 +28,7 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from functools import cached_property
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -58,7 +59,7 @@ class Block:
     left_out: bool
     parts: list[str] = field(default_factory=list)
 
-    @property
+    @cached_property
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
 
@@ -68,34 +69,36 @@ class PageReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, str]] = []
+        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, in an article, left out
         self.blocks: list[Block] = []
         self.fresh = True
 
     def handle_starttag(self, tag, attrs):
-        if tag in CLOSES_PARAGRAPH and any(name == "p" for name, _, _ in self.open):
+        if tag in CLOSES_PARAGRAPH and any(entry[0] == "p" for entry in self.open):
             self.handle_endtag("p")
         if tag == "br":
             self.handle_data(" ")
         if tag in VOID:
             self.fresh |= tag not in INLINE
             return
-        marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        article = tag in ("article", "main", "body", "html")
-        kind = re.sub(r"\d+", "", dict(attrs).get("class") or "").split()
-        self.open.append((tag, tag in LEFT_OUT or (not article and bool(MARKED.search(marks))), ".".join([tag, *kind[:1]])))
+        _, path, article, left_out = self.open[-1]
+        marks = [value for name, value in attrs if value and name in ("class", "id", "role")] if attrs else ()
+        left_out = left_out or tag in LEFT_OUT or bool(marks and tag not in ("article", "main", "body", "html") and MARKED.search(" ".join(marks)))
+        if tag not in INLINE:
+            kind = re.sub(r"\d+", "", dict(attrs).get("class") or "").split() if marks else ()
+            path = "/".join(filter(None, (path, ".".join([tag, *kind[:1]]))))
+        self.open.append((tag, path, article or tag in ("article", "main"), left_out))
         self.fresh |= tag not in INLINE
 
     def handle_endtag(self, tag):
-        names = [name for name, _, _ in self.open]
+        names = [entry[0] for entry in self.open]
         if tag in names:
             del self.open[len(names) - 1 - names[::-1].index(tag) :]
         self.fresh |= tag not in INLINE
 
     def handle_data(self, data):
         if self.fresh or not self.blocks:
-            path = "/".join(label for name, _, label in self.open if name not in INLINE)
-            self.blocks.append(Block(path, any(name in ("article", "main") for name, _, _ in self.open), any(out for _, out, _ in self.open)))
+            self.blocks.append(Block(*self.open[-1][1:]))
             self.fresh = False
         self.blocks[-1].parts.append(data)
 
@@ -175,8 +178,7 @@ def region_of(wrapper: list[Piece], pages: int) -> str:
 def main_text(html: str | None, region: str = "", constant: frozenset[int] = frozenset()) -> str:
     """The blocks of the article, one per line. ``region`` and ``constant`` are the site's element and template texts."""
     blocks = read_blocks(html)
-    blocks = [block for block in blocks if f"{block.path}/".startswith(f"{region}/")] if region and any(
-        f"{block.path}/".startswith(f"{region}/") for block in blocks) else blocks
+    blocks = [block for block in blocks if not region or block.path == region or block.path.startswith(region + "/")] or blocks
     marked = any(block.in_article for block in blocks)
     texts = [block.text for block in blocks if not block.left_out and block.in_article == marked]
     if not marked:
