@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carlake.jobs.common import models, source
-from carlake.plans import analytics, approximate, learning
+from carlake.jobs.common import models, source, store
+from carlake.plans import analytics, approximate, learning, summaries
 
 
 def approx_distinct_customers_by_dealership_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def sale_amount_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_forecast_by_dealership(spark: SparkSession, source_dir: str) -> DataFrame:
     m = models(spark, source_dir, "revenue_forecast_by_dealership")
-    monthly = analytics.revenue_by_dealership_month(m.fact(), m.dim("dim_concessionarias"))
+    monthly = m.store.write(analytics.revenue_by_dealership_month(m.fact(), m.dim("dim_concessionarias")), "faturamento_mensal")
     return learning.revenue_forecast(monthly)
 
 
@@ -52,3 +52,13 @@ def repurchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
 def sale_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     m = models(spark, source_dir, "sale_anomaly_scores")
     return learning.sale_anomaly_scores(m.fact(), m.dim("dim_veiculos"), m.dim("dim_vendedores"))
+
+
+def load_value_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the values of each day's load differ from those of the month before, from the stored summaries of the loads."""
+    return summaries.load_value_shift(store(spark, summaries.load_summaries(source(spark, source_dir).read("vendas")), "resumo_cargas"))
+
+
+def returning_customers_between_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """About how many customers bought in both of any two months, from one stored summary for each month."""
+    return summaries.returning_customers(store(spark, summaries.month_buyers(source(spark, source_dir).read("vendas")), "compradores_do_mes"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carlake.jobs.common import models, source
 from carlake.operators import merge, partitioned
-from carlake.plans import dimensions, facts, marts, refresh, staging
+from carlake.plans import dimensions, facts, mart_updates, marts, refresh, staging
 from carlake.plans.warehouse import Models
 from carlake.sources.tables import LOADED_SALES
 
@@ -51,6 +51,20 @@ def incremental_vs_full_fact_drift(spark: SparkSession, source_dir: str) -> Data
     return refresh.distinct_differences(merged, full, "venda_id")
 
 
+def refresh_marts_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five marts after a load, updated from the changed sales and the measures stored with the marts."""
+    m, stored_fact = _incremental(spark, source_dir, "refresh_marts_incremental")
+    measures = m.store.write(mart_updates.key_measures(stored_fact), "medidas")
+    stored = mart_updates.all_rows({name: m.store.write(mart, name) for name, mart in mart_updates.marts_from_measures(measures, m).items()})
+
+    delta = m.store.write(merge.fact_delta(m.full_fact(), stored_fact).distinct(), "_delta_fct_vendas")
+    merge.check_delta_keys(delta, "venda_id")
+    replaced = mart_updates.earlier_rows(stored_fact, delta, delta.count())
+    measures = m.store.write(mart_updates.updated_measures(measures, replaced, delta), "medidas")
+    updated = mart_updates.all_rows({name: m.store.write(mart, name) for name, mart in mart_updates.marts_from_measures(measures, m).items()})
+    return mart_updates.with_changes(updated, stored)
+
+
 # Reference SQL (DuckDB) for the incremental fact queries. P is the fact over
 # the warehouse copy of the sales, M the fact over today's sales.
 FCT_VENDAS_SQL_OVER_COPY = facts.FCT_VENDAS_SQL.replace("FROM vendas\n", f"FROM {LOADED_SALES}\n")
@@ -109,3 +123,23 @@ def fct_vendas_incremental_partitioned(spark: SparkSession, source_dir: str) ->
 
 
 FCT_VENDAS_INCREMENTAL_PARTITIONED_SQL = FCT_VENDAS_INCREMENTAL_SQL
+
+
+def _marts_over(fact: str) -> str:
+    """The measures of the five marts over another fact."""
+    parts = []
+    for name, sql, key in (
+        ("analise_vendas_concessionaria", marts.DEALERSHIP_SALES_SQL, "id"), ("analise_vendas_vendedor", marts.SELLER_SALES_SQL, "id"),
+        ("analise_vendas_veiculo", marts.VEHICLE_SALES_SQL, "id"), ("analise_vendas_temporal", marts.MONTHLY_SALES_SQL, None),
+        ("analise_vendas_regional", marts.REGIONAL_SALES_SQL, "cidade_id")):
+        ids = f"{key} AS id, CAST(NULL AS TIMESTAMP) AS mes_venda" if key else "CAST(NULL AS BIGINT) AS id, mes_venda"
+        parts.append(f"SELECT '{name}' AS mart, {ids}, quantidade_vendas, faturamento, faturamento_medio FROM ({sql.replace(facts.FCT_VENDAS_SQL, fact)})")
+    return "\nUNION ALL\n".join(parts)
+
+
+REFRESH_MARTS_INCREMENTAL_SQL = f"""
+WITH stored_fact AS MATERIALIZED ({FCT_VENDAS_SQL_OVER_COPY}), merged_fact AS MATERIALIZED ({FCT_VENDAS_INCREMENTAL_SQL}),
+a AS ({_marts_over("SELECT * FROM stored_fact")}), b AS ({_marts_over("SELECT * FROM merged_fact")})
+SELECT b.*, a.mart IS NULL OR a.quantidade_vendas <> b.quantidade_vendas OR a.faturamento IS DISTINCT FROM b.faturamento AS alterada
+FROM b LEFT JOIN a ON a.mart = b.mart AND a.id IS NOT DISTINCT FROM b.id AND a.mes_venda IS NOT DISTINCT FROM b.mes_venda
+"""

@@ -19,6 +19,9 @@ REVENUE_TYPE = "decimal(20,2)"
 
 
 def partial(fact: DataFrame, keys: list[str | Column], amount: str = "valor_venda", counted: str = "venda_id") -> DataFrame:
+    """Partial measures by the keys; ``fact`` may also hold partial measures, which are then added up."""
+    if "_n" in fact.columns:
+        return fact.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("_n", "_s", "_c")])
     return fact.groupBy(*keys).agg(
         F.count(counted).alias("_n"),
         F.sum(amount).alias("_s"),
@@ -43,7 +46,9 @@ def final(parts: DataFrame, keys: list[str | Column], with_mean: bool = True) ->
 
 def direct(fact: DataFrame, keys: list[str | Column], amount: str = "valor_venda", counted: str = "venda_id",
            with_mean: bool = True) -> DataFrame:
-    """Measures grouped straight from the fact (no join in between)."""
+    """Measures grouped straight from the fact, or from partial measures (no join in between)."""
+    if "_n" in fact.columns:
+        return final(fact, keys, with_mean)
     aggs = [
         F.count(counted).alias("quantidade_vendas"),
         F.sum(amount).cast(REVENUE_TYPE).alias("faturamento"),
