@@ -249,6 +249,14 @@ def test_page_job(spark, folder):
     assert {(r.page_id, r.text, r.n_chars) for r in jobs.page_texts(spark, folder).collect()} == {(1, "T & U\none two", 13), (2, "", 0)}
 
 
+def test_a_leaked_passage_removes_only_its_own_row(spark, folder):
+    passage = make_text(99, words=24)
+    rows = [(1, f"before {passage} after", "aa", "s", 1), (1, "a clean text under the same id", "aa", "s", 1), (None, passage, "aa", "s", 1), (None, "clean too", "aa", "s", 1)]
+    kept = corpus_pipeline.without_benchmark(spark, spark.createDataFrame(rows, DOCUMENTS), folder)
+    assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+    assert sorted(r.text for r in kept.collect()) == ["a clean text under the same id", "clean too"]
+
+
 def test_pipeline_filters_and_redacts(spark, folder):
     found = {r.doc_id: r for r in corpus_pipeline.run(spark, folder).collect()}
     assert 0 in found and not {1, 2, 4, 6, 8, 10} & set(found)
