@@ -1,8 +1,7 @@
 """Prepares a corpus for training: five stages, each written before the next one reads it.
 
 Every stage takes (spark, documents, folder of tables) and returns documents;
-the last adds their tokens. Rows that share a ``doc_id`` are judged one by
-one, but a benchmark passage in one of them removes them all.
+the last adds their tokens. Rows that share a ``doc_id`` are judged one by one.
 """
 
 from __future__ import annotations
@@ -45,10 +44,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of ten words or more of the benchmark."""
+    """Drops documents that hold a passage of ten words or more of the benchmark; rows with the same id go by their own texts."""
     found = decontamination.find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    leaks = found.where(F.size("places") > 0).select("doc_id").distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti").select(*docs.columns)
+    leaks = found.where(F.size("places") > 0).select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text")).distinct()
+    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text")), "left_anti")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
