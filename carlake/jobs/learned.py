@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carlake.jobs.common import models, source, store
-from carlake.plans import analytics, approximate, learning, summaries
+from carlake.plans import analytics, approximate, learning, sequences, summaries
 
 
 def approx_distinct_customers_by_dealership_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,3 +62,9 @@ def load_value_shift(spark: SparkSession, source_dir: str) -> DataFrame:
 def returning_customers_between_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """About how many customers bought in both of any two months, from one stored summary for each month."""
     return summaries.returning_customers(store(spark, summaries.month_buyers(source(spark, source_dir).read("vendas")), "compradores_do_mes"))
+
+
+def vehicle_purchase_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles that at least twenty customers bought directly one after another, in runs of any length."""
+    m = models(spark, source_dir, "vehicle_purchase_sequences")
+    return sequences.purchase_sequences(m.fact(), m.store)

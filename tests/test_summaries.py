@@ -1,11 +1,16 @@
 """Stored summaries against exact values, and marts updated from changed sales."""
 
+from datetime import datetime as dt
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from carlake.jobs import learned, refresh
 from carlake.jobs.common import source
-from carlake.plans import summaries
+from carlake.plans import sequences, summaries
+from carlake.session import new_run_folder
+from carlake.sources.store import Warehouse
 from tests.oracle import assert_matches, duck
 
 
@@ -47,5 +52,18 @@ def test_large_sets_stay_within_the_allowed_error(spark):
     assert abs(found - 100_000) < 0.02 * 500_000
 
 
+def test_purchase_sequences_of_any_length(spark, sf01):
+    assert_matches(learned.vehicle_purchase_sequences(spark, sf01), sequences.VEHICLE_PURCHASE_SEQUENCES_SQL, sf01)
+    # Made-up purchases: 30 customers buy 1, 2, 1, 2, 3 in a row, 25 others 2, 3; customer 99 buys 7 a thousand times.
+    runs = [(c, v, k) for c in range(30) for k, v in enumerate([1, 2, 1, 2, 3])] + [(c, v, k) for c in range(40, 65) for k, v in enumerate([2, 3])]
+    runs += [(99, 7, k) for k in range(1000)]
+    rows = [(c * 10_000 + k, c, v, dt(2024, 1, 1) + timedelta(hours=k)) for c, v, k in runs]
+    fact = spark.createDataFrame(rows + rows[:5] + [(1, None, 1, None)], "venda_id long, cliente_id long, veiculo_id long, data_venda timestamp_ntz")
+    found = sequences.purchase_sequences(fact, Warehouse(spark, new_run_folder(spark, "sequences_test")))
+    bought = [1, 2, 1, 2, 3]
+    expected = {tuple(bought[a:b]): 30 for a in range(5) for b in range(a + 2, 6)} | {(2, 3): 55}
+    assert {tuple(r.sequencia): r.clientes for r in found.collect()} == expected
+
+
 def test_marts_updated_from_changed_sales_equal_those_built_anew(spark, sf001):
     assert assert_matches(refresh.refresh_marts_incremental(spark, sf001), refresh.REFRESH_MARTS_INCREMENTAL_SQL, sf001) > 0
