@@ -63,7 +63,7 @@ def test_alignments_and_counts_equal_the_walked_ones(spark, tmp_path, vocabulari
                          hashlib.sha256(spelt.encode()).hexdigest() if found else ""))
     got = jobs.token_alignments(spark, str(tmp_path)).collect()
     assert sorted((str(r.doc_id), *r[1:]) for r in got) == sorted(expected)
-    assert sum(not found for found in groups) == 3 + 0 and max(map(len, groups)) > 1000
+    assert sum(not found for found in groups) == 3 and max(map(len, groups)) > 1000
 
 
 def test_counted_pairs_may_be_shuffled_instead_of_sent_everywhere(spark, vocabularies):
