@@ -160,6 +160,12 @@ def duplicate_customer_groups(spark: SparkSession, source_dir: str) -> DataFrame
     return customers.duplicate_customer_groups(source(spark, source_dir).read("clientes"))
 
 
+def match_typed_registrations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers that hand-typed registrations repeat despite typing errors."""
+    raw = source(spark, source_dir)
+    return customers.match_typed_registrations(raw.read("cadastros"), raw.read("clientes"))
+
+
 def customer_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Duplicate customer records merged into one each, with the purchases of all their records.
 

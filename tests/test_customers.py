@@ -1,3 +1,4 @@
+import random
 import re
 
 from carlake.jobs import analytics
@@ -54,3 +55,57 @@ def test_chain_links_transitively(spark):
     df = spark.createDataFrame(rows, "id_clientes bigint, cliente string, endereco string, id_concessionarias bigint")
     got = sorted(map(tuple, customers.duplicate_customer_groups(df).collect()))
     assert got == [(1, 1, 3), (2, 1, 3), (3, 1, 3)]
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def brute_force_matches(typed, known):
+    """Every registration against every customer; texts whose lengths differ too much are skipped."""
+    found = []
+    for key, name, address in typed:
+        near = []
+        for customer, *texts in known:
+            pairs = [(_norm(a), _norm(b)) for a, b in zip((name, address), texts)]
+            if all(a and b and abs(len(a) - len(b)) <= 2 for a, b in pairs):
+                apart = [edits(a, b) for a, b in pairs]
+                if max(apart) <= 2:
+                    near.append((sum(apart), customer))
+        found.append((key, len(near), *(min(near)[::-1] if near else (None, None))))
+    return sorted(found)
+
+
+def test_registrations_match_brute_force_on_odd_rows(spark, odd):
+    typed = duck("SELECT id_cadastros, nome, endereco FROM cadastros", odd)[1][:400]
+    known = duck("SELECT id_clientes, cliente, endereco FROM clientes", odd)[1]
+    wanted = {row[0] for row in typed}
+    got = [tuple(r) for r in analytics.match_typed_registrations(spark, odd).collect() if r[0] in wanted]
+    assert sorted(got) == brute_force_matches(typed, known)
+
+
+def test_registrations_with_random_typing_errors(spark):
+    # Made-up customers; texts of few letters, so that many are two or three edits apart.
+    pick = random.Random(5)
+
+    def text(low, high):
+        return "".join(pick.choices("aéB 😀", k=pick.randint(low, high)))
+
+    def mistyped(value):
+        for _ in range(pick.randint(0, 3)):
+            at = pick.randint(0, len(value))
+            value = value[:at] + pick.choice(["", "x", "é"]) + value[at + pick.randint(0, 1):]
+        return value
+
+    known = [(k, text(0, 14), text(0, 14)) for k in range(150)] + [(150, None, "a"), (151, "a", None)]
+    typed = [(k, mistyped(name or ""), mistyped(address or "")) for k, name, address in known] + [(900, None, "a"), (901, "a", "")]
+    got = customers.match_typed_registrations(
+        spark.createDataFrame(typed, "id_cadastros bigint, nome string, endereco string"),
+        spark.createDataFrame(known, "id_clientes bigint, cliente string, endereco string")).collect()
+    expected = brute_force_matches(typed, known)
+    assert sorted(map(tuple, got)) == expected and sum(row[1] > 0 for row in expected) > 50
