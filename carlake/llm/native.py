@@ -27,3 +27,15 @@ def lower_ascii(text: Column) -> Column:
 def find_words(text: Column, pattern: str) -> Column:
     """All matches of a pattern, in order; none for null."""
     return F.coalesce(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.array().cast("array<string>"))
+
+
+def running(values: Column, combine: Callable[..., Column], backwards: bool = False) -> Column:
+    """For every element, ``combine`` over it and all elements before it (or after it).
+
+    ``combine`` takes two columns, the second null past the end. Each pass
+    reaches twice as far, so an array of n elements takes log2(n) passes and
+    no list is copied for every element.
+    """
+    widths = F.array(*[F.lit(1 << k) for k in range(31)])
+    return F.aggregate(F.filter(widths, lambda width: width < F.size(values)), values, lambda done, width: F.transform(
+        done, lambda x, i: combine(x, F.get(done, i + width if backwards else i - width))))
