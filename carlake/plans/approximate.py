@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carlake.functions import month_start, trim_upper
+from carlake.operators.joins import join_on_counted_side
 
 
 def approx_distinct_customers_by_dealership_month(vendas: DataFrame, log_size: int = 14) -> DataFrame:
@@ -31,9 +32,8 @@ def approx_amount_percentiles_by_type(stg_vendas: DataFrame, stg_veiculos: DataF
     With ``accuracy`` a, the rank of each answer is within n / a of the exact
     rank (0.01% of the group for the default).
     """
-    rows = stg_vendas.where(F.col("valor_venda").isNotNull()).join(
-        stg_veiculos.select("id_veiculos", trim_upper("tipo").alias("tipo")), "id_veiculos"
-    )
+    types = stg_veiculos.select("id_veiculos", trim_upper("tipo").alias("tipo"))
+    rows = join_on_counted_side(stg_vendas.where(F.col("valor_venda").isNotNull()), types, "id_veiculos", "inner", types.count())
     q = F.percentile_approx("valor_venda", [0.5, 0.9], accuracy)
     return rows.groupBy("tipo").agg(q.alias("_q")).select(
         "tipo", F.col("_q")[0].cast("decimal(10,2)").alias("mediana"), F.col("_q")[1].cast("decimal(10,2)").alias("p90")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carlake.functions import changed_at
@@ -60,14 +60,18 @@ def orphan_sales(vendas: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_sale_keys(tables: dict[str, DataFrame], key: str = "id_vendas") -> DataFrame:
-    """Keys present more than once, with their row count and distinct-row count, per table."""
+    """Keys present more than once, with their row count and distinct-row count, per table.
+
+    Keys alone are counted first; whole rows are compared only where a key repeats.
+    """
     frames = []
     for name, df in tables.items():
         others = [c for c in df.columns if c != key]
+        repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("copias")).where(F.col("copias") > 1).select(F.col(key).alias("_repeated"))
         frames.append(
-            df.groupBy(key)
+            join_on_counted_side(df, repeated, F.col(key).eqNullSafe(F.col("_repeated")), "left_semi", repeated.count())
+            .groupBy(key)
             .agg(F.count(F.lit(1)).alias("copias"), F.count_distinct(F.struct(*others)).alias("versoes"))
-            .where(F.col("copias") > 1)
             .select(F.lit(name).alias("tabela"), key, "copias", "versoes")
         )
     return _union(frames)
@@ -76,22 +80,24 @@ def duplicate_sale_keys(tables: dict[str, DataFrame], key: str = "id_vendas") ->
 def raw_table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values of every column of every table.
 
-    One aggregation per table computes all its columns together.
+    Each table becomes narrow (column, value) rows that are grouped once, so
+    repeated values are combined before anything is shuffled.
     """
     frames = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, c in enumerate(df.columns):
-            aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-            aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-        stats = df.agg(*aggs)
-        per_column = F.explode(F.array(*[
-            F.struct(F.lit(c).alias("coluna"), F.col(f"_n{i}").alias("nulos"), F.col(f"_d{i}").alias("distintos"))
-            for i, c in enumerate(df.columns)
-        ])).alias("p")
-        frames.append(stats.select(F.lit(name).alias("tabela"), F.col("_rows").alias("linhas"), per_column).select(
-            "tabela", "p.coluna", "linhas", "p.nulos", "p.distintos"
-        ))
+
+        def as_text(column: str, kind: str) -> Column:
+            # Adding zero makes -0.0 the same value as 0.0.
+            return (F.col(column) + F.lit(0.0) if kind in ("float", "double") else F.col(column)).cast("string")
+
+        values = df.select(F.posexplode(F.array(*[as_text(c, kind) for c, kind in df.dtypes])).alias("_column", "_value"))
+        per_column = values.groupBy("_column", "_value").agg(F.count(F.lit(1)).alias("_n")).groupBy("_column").agg(
+            F.sum("_n").alias("linhas"), F.sum(F.when(F.col("_value").isNull(), F.col("_n")).otherwise(0)).alias("nulos"),
+            F.count("_value").alias("distintos"))
+        names = F.explode(F.array(*[F.struct(F.lit(i).alias("_column"), F.lit(c).alias("coluna")) for i, c in enumerate(df.columns)]))
+        columns = df.sparkSession.range(1).select(names.alias("c")).select("c.*")
+        frames.append(columns.join(per_column, "_column", "left").select(
+            F.lit(name).alias("tabela"), "coluna", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("linhas", "nulos", "distintos")]))
     return _union(frames)
 
 
@@ -120,18 +126,22 @@ def missed_updates(vendas: DataFrame, copy: DataFrame, max_id: int, max_ts, key:
     """Sales that differ between source and copy but fall under the next load's watermark.
 
     ``colunas`` names the differing columns (NULLs equal to NULLs), sorted.
+    Copies are removed while grouping by key, so each side is shuffled once.
     """
     columns = sorted(c for c in vendas.columns if c != key and c in copy.columns)
-    src = vendas.distinct()
     if max_ts is None:
-        return src.where(F.lit(False)).select(key, F.array().cast("array<string>").alias("colunas"))
+        return vendas.where(F.lit(False)).select(key, F.array().cast("array<string>").alias("colunas"))
     below = (F.col(key) <= F.lit(max_id)) & (changed_at() < F.lit(max_ts.isoformat(sep=" ")).cast("timestamp_ntz"))
-    s = src.where(below).select(key, *[F.col(c).alias(f"s_{c}") for c in columns])
-    t = copy.distinct().select(key, *[F.col(c).alias(f"t_{c}") for c in columns])
+
+    def versions(df: DataFrame, side: str) -> DataFrame:
+        return df.groupBy(key).agg(F.collect_set(F.struct(*columns)).alias(side))
+
+    both = versions(vendas.where(below), "s").join(versions(copy, "t"), key)
+    pairs = both.select(key, F.explode("s").alias("s"), "t").select(key, "s", F.explode("t").alias("t"))
     differing = F.array_compact(F.array(*[
-        F.when(~F.col(f"s_{c}").eqNullSafe(F.col(f"t_{c}")), F.lit(c)) for c in columns
+        F.when(~F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")), F.lit(c)) for c in columns
     ]))
-    return s.join(t, key).select(key, differing.alias("colunas")).where(F.size("colunas") > 0)
+    return pairs.select(key, differing.alias("colunas")).where(F.size("colunas") > 0)
 
 
 def suspicious_change_stamps(tables: dict[str, DataFrame], read_at: str) -> DataFrame:
@@ -169,10 +179,9 @@ def load_reconciliation(vendas: DataFrame, copy: DataFrame, max_id: int, max_ts,
     columns = sorted(c for c in vendas.columns if c != key and c in copy.columns)
 
     def one_row_per_key(df: DataFrame, tag: str) -> DataFrame:
-        rows = df.select(key, *columns).distinct()
-        return rows.groupBy(key).agg(
-            F.count(F.lit(1)).alias(f"_{tag}_versions"), F.first(F.struct(*columns)).alias(f"_{tag}")
-        )
+        row = F.struct(*columns)
+        return df.groupBy(key).agg(F.min(row).alias(f"_{tag}"), (~F.min(row).eqNullSafe(F.max(row))).alias(f"_{tag}_varies"))
+
     s = one_row_per_key(vendas, "s")
     t = one_row_per_key(copy, "t")
     both = s.join(t, key, "full_outer")
@@ -185,7 +194,7 @@ def load_reconciliation(vendas: DataFrame, copy: DataFrame, max_id: int, max_ts,
     category = (
         F.when(F.col("_t").isNull(), "so_origem")
         .when(F.col("_s").isNull(), "so_copia")
-        .when((F.col("_s_versions") > 1) | (F.col("_t_versions") > 1) | ~F.col("_s").eqNullSafe(F.col("_t")), "diferente")
+        .when(F.col("_s_varies") | F.col("_t_varies") | ~F.col("_s").eqNullSafe(F.col("_t")), "diferente")
         .otherwise("igual")
     )
     return both.groupBy(category.alias("categoria")).agg(

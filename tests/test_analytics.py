@@ -58,3 +58,8 @@ def test_pareto_shares_are_increasing_and_cross_once(spark, sf01):
 def test_state_shares_sum_to_one(spark, sf01):
     total = sum(r["participacao"] for r in jobs.state_revenue_share(spark, sf01).collect())
     assert abs(total - 1.0) < 1e-9
+
+
+def test_comparing_source_and_copy_shuffles_each_side_once(spark, sf01):
+    plan = jobs.missed_updates(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 2, plan
