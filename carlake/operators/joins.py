@@ -20,8 +20,11 @@ BROADCAST_ROW_LIMIT = 5_000_000
 def join_on_counted_side(
     big: DataFrame, small: DataFrame, on, how: str, small_rows: int, limit: int = BROADCAST_ROW_LIMIT
 ) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` when its counted size allows."""
-    side = F.broadcast(small) if small_rows <= limit else small
+    """Join ``big`` to ``small``, broadcasting ``small`` when its counted size allows.
+
+    Beyond the limit the join is sorted and merged, also where Spark estimates ``small`` to be tiny.
+    """
+    side = F.broadcast(small) if small_rows <= limit else small.hint("merge")
     return big.join(side, on, how)
 
 

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carlake.functions import normalize_spaces
 from carlake.operators.graph import components_by_shared_keys
-from carlake.operators.joins import join_on_counted_side
 
 # Characters to insert, delete or replace within which two typed texts count as the same.
 MAX_EDITS = 2
@@ -70,28 +67,37 @@ def match_typed_registrations(cadastros: DataFrame, clientes: DataFrame) -> Data
     Name and address may each differ by MAX_EDITS characters; case and spacing
     do not matter, and an empty or missing name or address matches nothing.
     Candidates share a piece of the name and one of the address at once, so a
-    common surname or street alone brings nobody together. Customers who share
-    both texts are compared once. The registrations' pieces are broadcast when
-    their counted number allows; customers are then read without a shuffle.
+    common surname or street alone brings nobody together. Only pieces that
+    some customer has are combined, a few of the hundreds of combinations.
+    Customers who share both texts are compared once. Every join is sorted and
+    merged: Spark estimates tables of pieces far too small and would broadcast them.
     """
     filled = (F.col("_name") != "") & (F.col("_address") != "")
     typed = _named(cadastros, "nome")
     known = _named(clientes, "cliente").where(filled).groupBy("_name", "_address").agg(
         F.count(F.lit(1)).alias("customers"), F.min("id_clientes").alias("id_clientes"))
+    wanted = typed.where(filled).select("_name", "_address").distinct()
+
+    def shared_pieces(text: str) -> DataFrame:
+        own = known.select(F.explode(_own_pieces(F.col(text))).alias("_piece")).distinct()
+        tried = wanted.select(text).distinct().select(text, F.explode(_pieces_within_edits(F.col(text))).alias("_piece"))
+        return tried.join(own.hint("merge"), "_piece").groupBy(text).agg(F.collect_list("_piece").alias(f"{text}_pieces"))
 
-    def keyed(texts: DataFrame, pieces: Callable[[Column], Column]) -> DataFrame:
-        both = F.transform(pieces(F.col("_name")), lambda n: F.transform(pieces(F.col("_address")), lambda a: F.xxhash64(n, a)))
-        return texts.select("*", F.explode(F.array_distinct(F.flatten(both))).alias("_key"))
+    def keyed(texts: DataFrame, names: Column, addresses: Column) -> DataFrame:
+        both = F.flatten(F.transform(names, lambda n: F.transform(addresses, lambda a: F.xxhash64(n, a))))
+        return texts.select("*", F.explode(F.array_distinct(both)).alias("_key"))
 
-    wanted = typed.where(filled).select(F.col("_name").alias("typed_name"), F.col("_address").alias("typed_address"), "_name", "_address").distinct()
-    keys = keyed(wanted, _pieces_within_edits).drop("_name", "_address")
+    pieces = wanted.join(shared_pieces("_name").hint("merge"), "_name").join(shared_pieces("_address").hint("merge"), "_address")
+    keys = keyed(pieces, F.col("_name_pieces"), F.col("_address_pieces")).select(
+        F.col("_name").alias("typed_name"), F.col("_address").alias("typed_address"), "_key")
     name_edits, address_edits = F.levenshtein("_name", "typed_name", MAX_EDITS), F.levenshtein("_address", "typed_address", MAX_EDITS)
     best = (
-        join_on_counted_side(keyed(known, _own_pieces), keys, "_key", "inner", keys.count())
+        keyed(known, _own_pieces(F.col("_name")), _own_pieces(F.col("_address"))).join(keys.hint("merge"), "_key")
         .where((name_edits >= 0) & (address_edits >= 0))
-        .select("typed_name", "typed_address", "customers", "id_clientes", (name_edits + address_edits).alias("distancia")).distinct()
+        .select("typed_name", "typed_address", "_name", "_address", "customers", "id_clientes", (name_edits + address_edits).alias("distancia")).distinct()
         .groupBy("typed_name", "typed_address")
         .agg(F.sum("customers").alias("customers"), F.min(F.struct("distancia", "id_clientes")).alias("best"))
     )
-    return typed.join(best, (F.col("_name") == F.col("typed_name")) & (F.col("_address") == F.col("typed_address")), "left").select(
+    found = (F.col("_name") == F.col("typed_name")) & (F.col("_address") == F.col("typed_address"))
+    return typed.join(best.hint("merge"), found, "left").select(
         "id_cadastros", F.coalesce("customers", F.lit(0)).cast("long").alias("clientes_parecidos"), "best.id_clientes", "best.distancia")

@@ -109,3 +109,10 @@ def test_registrations_with_random_typing_errors(spark):
         spark.createDataFrame(known, "id_clientes bigint, cliente string, endereco string")).collect()
     expected = brute_force_matches(typed, known)
     assert sorted(map(tuple, got)) == expected and sum(row[1] > 0 for row in expected) > 50
+
+
+def test_pieces_of_registrations_are_never_broadcast(spark):
+    rows = spark.createDataFrame([(1, "Ana Lima", "Rua A, 10")], "id bigint, nome string, endereco string")
+    found = customers.match_typed_registrations(rows.withColumnRenamed("id", "id_cadastros"), rows.toDF("id_clientes", "cliente", "endereco"))
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 1, 0)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
