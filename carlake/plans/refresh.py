@@ -84,25 +84,22 @@ def counts_frame(spark: SparkSession, counts: list[tuple[str, int]], name_col: s
 
 
 def distinct_differences(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Keys present on one side only, or on both with different rows (NULLs equal)."""
-    l_rows = left.distinct()
-    r_rows = right.distinct()
-    only_l = l_rows.select(key).distinct().join(r_rows.select(key).distinct(), key, "left_anti")
-    only_r = r_rows.select(key).distinct().join(l_rows.select(key).distinct(), key, "left_anti")
-    cols = [c for c in left.columns if c != key]
-    l_a = l_rows.select(key, F.struct(*cols).alias("_l"))
-    r_a = r_rows.select(key, F.struct(*cols).alias("_r"))
-    differ = (
-        l_a.join(r_a, key)
-        .where(~F.col("_l").eqNullSafe(F.col("_r")))
-        .select(key)
-        .distinct()
-    )
-    return (
-        only_l.withColumn("lado", F.lit("so_incremental"))
-        .unionByName(only_r.withColumn("lado", F.lit("so_completo")))
-        .unionByName(differ.withColumn("lado", F.lit("diferente")))
-    )
+    """Keys present on one side only, or on both with different rows (NULLs equal).
+
+    Rows are compared by two 64-bit hashes, so one aggregation of short rows by key
+    finds all three cases. A key on both sides differs as soon as its rows are not all
+    equal. NULL keys equal nothing.
+    """
+    both = left.withColumn("_left", F.lit(True)).unionByName(right.withColumn("_left", F.lit(False)))
+    # A hash passes over NULLs, so which columns are NULL is hashed too.
+    values = [part for c in left.columns if c != key for part in (F.col(c), F.col(c).isNull())]
+    keys = both.select(key, "_left", *[F.xxhash64(F.lit(seed), *values).alias(f"_hash{seed}") for seed in (0, 1)]).groupBy(key).agg(
+        F.bool_or("_left").alias("in_left"), F.bool_or(~F.col("_left")).alias("in_right"),
+        *[(F.min(f"_hash{seed}") != F.max(f"_hash{seed}")).alias(f"differ{seed}") for seed in (0, 1)])
+    matched = F.col(key).isNotNull() & F.col("in_left") & F.col("in_right")
+    sides = F.when(matched, F.array(F.when(F.col("differ0") | F.col("differ1"), "diferente"))).otherwise(
+        F.array(F.when(F.col("in_left"), "so_incremental"), F.when(F.col("in_right"), "so_completo")))
+    return keys.select(key, F.explode(F.array_compact(sides)).alias("lado"))
 
 
 def daily_run(spark: SparkSession, source, store: Warehouse, targets: dict[str, DataFrame | None] | None = None,

@@ -10,7 +10,7 @@ from carlake.functions.columns import strip_spaces
 from carlake.operators import incremental
 from carlake.operators.graph import components_by_shared_keys, connected_components
 from carlake.operators.joins import KeyLookup, repeat_for_duplicate_keys
-from carlake.plans import approximate, learning
+from carlake.plans import approximate, learning, refresh
 from carlake.sources.store import Warehouse
 
 
@@ -75,3 +75,14 @@ def test_forecast_covers_new_and_idle_dealerships(spark):
     monthly = spark.createDataFrame(rows, "concessionaria_id int, mes_venda timestamp_ntz, faturamento double")
     found = {r.concessionaria_id: r.faturamento_previsto for r in learning.revenue_forecast(monthly).where("passo = 1").collect()}
     assert found[3] == 0.0 and found[2] / found[1] == pytest.approx(0.6)
+
+
+def test_differences_of_two_tables_take_one_shuffle(spark):
+    columns = "id long, a int, b int"
+    left = spark.createDataFrame([(1, 1, None), (2, 1, 1), (2, 1, 1), (3, 1, 1), (4, 1, 1), (4, 1, 2), (None, 1, 1), (6, None, None)], columns)
+    right = spark.createDataFrame([(1, None, 1), (2, 1, 1), (5, 1, 1), (4, 1, 1), (4, 1, 2), (None, 1, 1), (6, None, None)], columns)
+    found = refresh.distinct_differences(left, right, "id")
+    assert {tuple(r) for r in found.collect()} == {(1, "diferente"), (3, "so_incremental"), (4, "diferente"), (5, "so_completo"),
+                                                   (None, "so_incremental"), (None, "so_completo")}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "Sort" not in plan
