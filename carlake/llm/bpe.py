@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import codecs
 import json
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 # How the vocabulary's training split texts: contractions, words, numbers, other signs, white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 BEFORE_WORD = regex.compile(r" (?=\S)")
-KNOWN_WORDS = 600_000
-KNOWN_PAIRS = 500_000
+KNOWN_WORDS = 400_000
+KNOWN_PAIRS = 200_000
 KNOWN_LENGTH = 64
+HANDED_ON = 500  # texts whose tokens a task holds before it hands them on
 
 
 def printable_bytes() -> dict[str, int]:
@@ -120,15 +121,14 @@ class BytePairVocabulary:
 
 
 class StreamingEncoder:
-    """Encodes texts; remembers the tokens of a bounded number of short words."""
+    """Encodes texts; remembers the tokens of a bounded number of short words, as the bytes of 32-bit numbers."""
 
     def __init__(self, vocabulary: BytePairVocabulary):
         self.vocabulary = vocabulary
         self.window = 4 * vocabulary.lookahead
         marks = sorted(vocabulary.special, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
-        self.after_space = _Remembered(lambda word: tuple(self.encode_plain(" " + word)), KNOWN_WORDS)
-        self.pieces = _Remembered(lambda piece: tuple(self.stream(piece.encode("utf-8", "replace"))), KNOWN_WORDS)
+        self.known = _Remembered(self._encode_part, KNOWN_WORDS)
         self.fits = _Remembered(lambda pair: vocabulary.adjoin(*pair), KNOWN_PAIRS)
 
     def segment(self, data: bytes) -> list[int]:
@@ -173,38 +173,55 @@ class StreamingEncoder:
                 yield token
                 start += size
 
-    def encode_plain(self, text: str) -> list[int]:
+    def _encode_plain(self, text: str) -> bytes:
         """The tokens of a text that holds no special token."""
-        return list(chain.from_iterable(map(self.pieces.__getitem__, PIECES.findall(text))))
+        return b"".join(map(self.known.__getitem__, PIECES.findall(text)))
+
+    def _encode_part(self, part: str) -> bytes:
+        """The tokens of a piece, or of a word with the signs around it, which is several pieces."""
+        if PIECES.match(part).end() < len(part):
+            return self._encode_plain(part)
+        return array("i", self.stream(part.encode("utf-8", "replace"))).tobytes()
 
     def encode(self, text: str) -> list[int]:
-        """The token numbers of a text; the strings of special tokens become those tokens.
+        """The token numbers of a text; the strings of special tokens become those tokens."""
+        return self.encode_array(text).tolist()
+
+    def encode_array(self, text: str) -> np.ndarray:
+        """What ``encode`` returns, as an array.
 
         A space followed by anything but white space always starts a piece, so
         a text is cut before each of those and the words are looked up.
         """
-        ids: list[int] = []
+        found = []
         for k, part in enumerate(self.special.split(text) if self.special else [text]):
             if k % 2:
-                ids.append(self.vocabulary.special[part])
+                found.append(array("i", [self.vocabulary.special[part]]).tobytes())
                 continue
             first, *words = BEFORE_WORD.split(part)
-            ids += self.encode_plain(first)
-            ids += chain.from_iterable(map(self.after_space.__getitem__, words))
-        return ids
+            found.append(self._encode_plain(first))
+            found += map(self.known.__getitem__, map(" ".__add__, words))
+        return np.frombuffer(b"".join(found), np.int32)
 
 
 class _Remembered(dict):
-    """Results worked out when first asked for; forgets them all once it holds ``most``."""
+    """Results worked out when first asked for.
+
+    Holds ``most`` of them and the ``most`` before those, from which whatever is
+    asked for again is taken over; the others are forgotten.
+    """
 
     def __init__(self, work_out: Callable, most: int):
         super().__init__()
-        self.work_out, self.most = work_out, most
+        self.work_out, self.most, self.earlier = work_out, most, {}
 
     def __missing__(self, key):
-        value = self.work_out(key)
+        value = self.earlier.pop(key, None)
+        if value is None:
+            value = self.work_out(key)
         if len(key) <= KNOWN_LENGTH:
             if len(self) >= self.most:
+                self.earlier = dict(self)
                 self.clear()
             self[key] = value
         return value
@@ -247,19 +264,21 @@ def encode_documents(documents: DataFrame, vocabulary: BytePairVocabulary, text:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = StreamingEncoder(shared.value)
         for texts in batches:
-            yield pd.Series([np.array(encoder.encode(value or ""), np.int32) for value in texts])
+            for k in range(0, len(texts), HANDED_ON):
+                yield pd.Series([encoder.encode_array(value or "") for value in texts[k : k + HANDED_ON]])
 
     return documents.withColumn("token_ids", encode(F.col(text).cast("string")))
 
 
 def decode_documents(documents: DataFrame, vocabulary: BytePairVocabulary, ids: str = "token_ids") -> DataFrame:
-    """The documents with ``decoded``, the text of their tokens. Replaces a column of that name."""
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary.bytes_of)
+    """The documents with ``decoded``, the text of their tokens. Replaces a column of that name.
+
+    Spark runs this function in one process with others of its kind that read the same tokens.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(TokenDecoder(vocabulary.bytes_of))
 
     @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decoder = TokenDecoder(shared.value)
-        for tokens in batches:
-            yield pd.Series([decoder.decode(np.asarray(value if value is not None else [], np.int64)) for value in tokens])
+    def decoded(tokens: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.decode(np.asarray(value if value is not None else [], np.int64)) for value in tokens], dtype=object)
 
     return documents.withColumn("decoded", decoded(F.col(ids)))

@@ -68,9 +68,8 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     encoded = bpe.encode_documents(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
 
     @F.pandas_udf("string")
-    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            yield pd.Series([hashlib.sha256(np.asarray(value, "<u4").tobytes()).hexdigest() for value in ids])
+    def digest(ids: pd.Series) -> pd.Series:
+        return pd.Series([hashlib.sha256(np.asarray(value, "<u4").tobytes()).hexdigest() for value in ids], dtype=object)
 
     return bpe.decode_documents(encoded, vocabulary).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), digest("token_ids").alias("ids_sha256"),
