@@ -18,17 +18,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carlake.llm.native import find_words, let, lower_ascii
+from carlake.llm.native import let, lower_ascii, split_words
 from carlake.operators.joins import join_on_counted_side
 
 BROADCAST_PASSAGES = 500_000  # rows of ten words and their items, far wider than a key
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # ASCII other than digits and small letters
 
 
 def benchmark_passages(benchmark: DataFrame, key: str = "item_id", text: str = "text", size: int = 10) -> DataFrame:
     """(passage, items): each distinct run of words and the items that have it."""
     words = benchmark.where(F.col(key).isNotNull()).select(
-        F.col(key).cast("string").alias("item"), find_words(lower_ascii(F.col(text)), WORD).alias("words"))
+        F.col(key).cast("string").alias("item"), split_words(lower_ascii(F.col(text)), SEPARATORS).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - size + 1))
     return (
         words.where(F.size("words") > 0)
@@ -48,7 +48,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, key: str
     passages = benchmark_passages(benchmark, item_key, item_text, size).withColumn("length", F.size("passage"))
     vocabulary = passages.select(F.explode("passage").alias("word")).distinct()
     distinct_words = vocabulary.count()
-    words = find_words(lower_ascii(F.col(text)), WORD)
+    words = split_words(lower_ascii(F.col(text)), SEPARATORS)
     every = documents.select(F.explode(words).alias("word"))
     counts = join_on_counted_side(every, vocabulary, "word", "inner", distinct_words).groupBy("word").agg(F.count("*").alias("n"))
 
@@ -78,6 +78,6 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, key: str
     return (
         documents.select(F.col(key).alias("_own"), F.col(text).alias("_text"))
         .join(candidates, F.col("_own").eqNullSafe(F.col("_key")), "left")
-        .withColumn("_found", let(find_words(lower_ascii(F.col("_text")), WORD), found))
+        .withColumn("_found", let(split_words(lower_ascii(F.col("_text")), SEPARATORS), found))
         .select(F.col("_own").alias(key), F.col("_text").alias(text), "_found.words", "_found.places")
     )

@@ -24,9 +24,12 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, _UPPER, _LOWER)
 
 
-def find_words(text: Column, pattern: str) -> Column:
-    """All matches of a pattern, in order; none for null."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.array().cast("array<string>"))
+def split_words(text: Column, separators: str) -> Column:
+    """The words between matches of a pattern, in order; none for null.
+
+    Splitting takes a fraction of the time that ``regexp_extract_all`` needs to find the same words.
+    """
+    return F.coalesce(F.array_remove(F.split(text, separators), ""), F.array().cast("array<string>"))
 
 
 def running(values: Column, combine: Callable[..., Column], backwards: bool = False) -> Column:

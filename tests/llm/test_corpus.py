@@ -110,6 +110,16 @@ def test_benchmark_contamination_equals_brute_force(spark, folder):
     assert any(row[-1] for row in expected)
 
 
+def test_benchmark_search_splits_texts_at_separators(spark, folder):
+    """Extracting the words match by match gives the same ones in a multiple of the time."""
+    texts = ["", " ", "one", "..a--B9 c\n", "É\U0001F600x Ünter\x7f`{zZ", "\x00a\u00a0b\u2028c", None]  # made up for the test
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_benchmark_passages(documents, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    assert "regexp_extract_all" not in found._jdf.queryExecution().optimizedPlan().toString()
+    lower = [re.sub("[A-Z]", lambda m: m[0].lower(), text or "") for text in texts]
+    assert {r.doc_id: r.words for r in found.collect()} == {k: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text) for k, text in enumerate(lower)}
+
+
 def test_fingerprints_follow_the_next_document(spark, folder):
     rows = sorted(rows_of(spark, folder), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
     expected = []
